@@ -50,12 +50,12 @@ def _ordinal(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("long")
 
 
-def _plus_gap(df: DataFrame, col: str, gap) -> Column:
+def _plus_gap(df: DataFrame, bound: str, col: str, gap) -> Column:
     c = F.col(col)
     if gap is None or gap == 0:
         return c
     if isinstance(gap, _dt.timedelta):
-        if not _is_time(df, col):
+        if not _is_time(df, bound):
             raise TypeError("a time gap needs timestamp bounds")
         return c + F.lit(gap)
     return c + F.lit(gap)
@@ -106,7 +106,7 @@ def coalesce_intervals(df: DataFrame, keys: Sequence[str], start: str = "start",
         .withColumn("_prev", F.greatest(
             F.max(stop).over(w_local.rowsBetween(Window.unboundedPreceding, -1)), F.col("_carry")))
         .withColumn("_new", F.when(
-            F.col("_prev").isNull() | (F.col(start) > _plus_gap(src, "_prev", gap)), 1).otherwise(0))
+            F.col("_prev").isNull() | (F.col(start) > _plus_gap(src, start, "_prev", gap)), 1).otherwise(0))
         .withColumn("_local", F.sum("_new").over(w_local.rowsBetween(Window.unboundedPreceding, 0)))
     )
     # Number of groups opened in earlier buckets: a second small prefix scan.

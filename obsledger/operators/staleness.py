@@ -114,8 +114,13 @@ def stale_timespans(actions: DataFrame, analyzers: DataFrame, order: str = "log"
 
 def stale_timespans_aligned(actions: DataFrame, analyzers: DataFrame, align=iv.align_hourly,
                             order: str = "log") -> DataFrame:
-    """Stale ranges widened by ``align`` (a DataFrame -> DataFrame on start/stop), merged again."""
-    return iv.coalesce_intervals(align(stale_timespans(actions, analyzers, order)), ["analyzer_id"])
+    """Stale ranges widened by ``align`` (a DataFrame -> DataFrame on start/stop), merged again.
+
+    ``align`` must widen each span to a superset; then aligning the unmerged pieces and
+    merging once covers exactly what merging, aligning and merging again would, with one
+    merge instead of two.
+    """
+    return iv.coalesce_intervals(align(stale_pieces(actions, analyzers, order)), ["analyzer_id"])
 
 
 def input_coverage(actions: DataFrame, analyzers: DataFrame, gap=None, count_col: str | None = None) -> DataFrame:
@@ -139,7 +144,7 @@ def upload_state(actions: DataFrame) -> DataFrame:
     aggregate: the smallest ``upload`` id, and the newest action by ``max_by``.
     """
     marks = actions.filter(F.col("action").isin("upload", "marked_valid", "marked_invalid")) \
-        .select(F.col("upload_ids")[0].alias("upload_id"), "action_id", "action") \
+        .select(F.try_element_at("upload_ids", F.lit(1)).alias("upload_id"), "action_id", "action") \
         .filter(F.col("upload_id").isNotNull())
     st = marks.groupBy("upload_id").agg(
         F.min(F.when(F.col("action") == "upload", F.col("action_id"))).alias("admit_action_id"),
@@ -160,7 +165,7 @@ def upload_state_as_of(actions: DataFrame, bound_col: str, scoped: DataFrame) ->
     before the bound (a negative bound means any admitted upload, with validity as of now).
     """
     marks = actions.filter(F.col("action").isin("upload", "marked_valid", "marked_invalid")) \
-        .select(F.col("upload_ids")[0].alias("upload_id"), "action_id", "action") \
+        .select(F.try_element_at("upload_ids", F.lit(1)).alias("upload_id"), "action_id", "action") \
         .filter(F.col("upload_id").isNotNull())
     j = scoped.join(marks, "upload_id")
     in_bound = (F.col(bound_col) < 0) | (F.col("action_id") <= F.col(bound_col))
@@ -183,8 +188,8 @@ def pending_uploads(actions: DataFrame, analyzers: DataFrame, require_no_types:
     direct = analyzers.filter(F.coalesce(F.col("direct"), F.lit(False)))
     if require_no_types:
         direct = direct.filter(F.coalesce(F.size("input_types"), F.lit(0)) <= 0)
-    inputs = input_actions(actions, direct).filter(F.col("upload_ids")[0].isNotNull())
-    last = inputs.groupBy("analyzer_id", F.col("upload_ids")[0].alias("upload_id")) \
+    inputs = input_actions(actions, direct).filter(F.try_element_at("upload_ids", F.lit(1)).isNotNull())
+    last = inputs.groupBy("analyzer_id", F.try_element_at("upload_ids", F.lit(1)).alias("upload_id")) \
         .agg(F.max("action_id").alias("last_action_id"))
     runs = current_code_runs(actions, direct).select(
         "analyzer_id", F.col("max_action_id").alias("_seen"), F.explode("upload_ids").alias("upload_id"))
@@ -276,8 +281,8 @@ def late_uploads(actions: DataFrame, analyzers: DataFrame) -> DataFrame:
     """Upload actions whose span an earlier run of a time-scoped reader had already covered."""
     timed = analyzers.filter(~F.coalesce(F.col("direct"), F.lit(False)))
     ups = actions.filter(F.col("action") == "upload").select(
-        F.col("upload_ids")[0].alias("upload_id"), F.col("action_id").alias("_uid"),
-        F.col("output_formats")[0].alias("format"), F.col("timespans")[0].alias("_sp"))
+        F.try_element_at("upload_ids", F.lit(1)).alias("upload_id"), F.col("action_id").alias("_uid"),
+        F.try_element_at("output_formats", F.lit(1)).alias("format"), F.try_element_at("timespans", F.lit(1)).alias("_sp"))
     readers = timed.select("analyzer_id", F.explode("input_formats").alias("format"))
     ua = ups.join(readers, "format").select(
         "analyzer_id", "upload_id", "_uid", F.col("_sp.start").alias("_us"), F.col("_sp.stop").alias("_ue"))
