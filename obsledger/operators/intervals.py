@@ -78,6 +78,13 @@ def explode_spans(df: DataFrame, spans_col: str, keep: Sequence[str], start: str
     return out.select(*cols, F.col("_span.start").alias(start), F.col("_span.stop").alias(stop))
 
 
+def _join_same_keys(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Inner equi-join on ``cols`` where null equals null, keeping one copy of each column."""
+    ren = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
+    cond = [left[c].eqNullSafe(ren[f"_r_{c}"]) for c in cols]
+    return left.join(ren, cond).drop(*[f"_r_{c}" for c in cols])
+
+
 def coalesce_intervals(df: DataFrame, keys: Sequence[str], start: str = "start", stop: str = "stop",
                        gap=None, count_col: str | None = None, bucket=None) -> DataFrame:
     """Merge intervals of each timeline that overlap, touch or lie at most ``gap`` apart.
@@ -102,7 +109,7 @@ def coalesce_intervals(df: DataFrame, keys: Sequence[str], start: str = "start",
     )
     w_local = Window.partitionBy(*keys, "_b").orderBy(start, stop)
     flagged = (
-        src.join(carry, [*keys, "_b"])
+        _join_same_keys(src, carry, [*keys, "_b"])
         .withColumn("_prev", F.greatest(
             F.max(stop).over(w_local.rowsBetween(Window.unboundedPreceding, -1)), F.col("_carry")))
         .withColumn("_new", F.when(
@@ -116,7 +123,7 @@ def coalesce_intervals(df: DataFrame, keys: Sequence[str], start: str = "start",
         F.coalesce(F.sum("_bopen").over(Window.partitionBy(*keys).orderBy("_b")
                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
     )
-    grouped = flagged.join(offsets, [*keys, "_b"]).withColumn("_g", F.col("_off") + F.col("_local"))
+    grouped = _join_same_keys(flagged, offsets, [*keys, "_b"]).withColumn("_g", F.col("_off") + F.col("_local"))
     aggs = [F.min(start).alias(start), F.max(stop).alias(stop)]
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))

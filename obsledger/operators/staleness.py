@@ -11,12 +11,13 @@ Every function works for all analyzers at once and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsledger.operators import intervals as iv
 
-EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _tags(df: DataFrame, id_cols, formats: str, types: str) -> DataFrame:
@@ -37,14 +38,14 @@ def input_actions(actions: DataFrame, analyzers: DataFrame, exclude_own_runs: bo
     """
     an = analyzers.select(
         F.col("analyzer_id").alias("_an"),
-        F.coalesce("input_formats", EMPTY).alias("_in_f"),
-        F.coalesce("input_types", EMPTY).alias("_in_t"),
+        F.coalesce("input_formats", _empty()).alias("_in_f"),
+        F.coalesce("input_types", _empty()).alias("_in_t"),
     )
     an_tags = _tags(an, ["_an", "_in_f", "_in_t"], "_in_f", "_in_t")
     act = actions.withColumnRenamed("analyzer_id", "run_analyzer_id")
     act_tags = _tags(
-        act.withColumns({"_out_f": F.coalesce("output_formats", EMPTY),
-                         "_out_t": F.coalesce("output_types", EMPTY)}),
+        act.withColumns({"_out_f": F.coalesce("output_formats", _empty()),
+                         "_out_t": F.coalesce("output_types", _empty())}),
         [*act.columns, "_out_f", "_out_t"], "_out_f", "_out_t",
     )
     j = act_tags.join(an_tags, ["kind", "tag"])
