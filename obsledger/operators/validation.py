@@ -235,3 +235,23 @@ def check_shape(staged_rows: DataFrame) -> DataFrame:
               .when(~F.coalesce(F.col("_src_kind").startswith("OBJECT"), F.lit(False)), SOURCES_NOT_DICT))
     bad = docs.withColumn("reason", reason).filter(F.col("reason").isNotNull())
     return expand_copies(bad).select("run_id", "doc_id", "reason")
+
+
+STRING_ARRAY_KINDS = ["ARRAY<STRING>", "ARRAY<VOID>"]
+
+
+def typed_staged_rows(staged_rows: DataFrame, run_scopes: DataFrame) -> DataFrame:
+    """Readable staged documents of declared runs as typed observation rows, one per copy.
+
+    Readable: exactly the six fields, ``conditions`` and ``path`` arrays of strings,
+    ``sources`` an object and ``time`` an ISO text or an object with ``from`` and ``to``.
+    Times keep their fractions; ``value`` is the JSON text of the value, null for JSON null.
+    """
+    docs = parsed_docs(staged_docs(staged_rows)).filter(
+        F.col("fields_ok") & F.col("_cond_kind").isin(STRING_ARRAY_KINDS) & F.col("_path_kind").isin(STRING_ARRAY_KINDS)
+        & F.col("_src_kind").startswith("OBJECT") & F.col("time_from").isNotNull()
+        & (~F.col("is_range") | F.col("time_to").isNotNull()))
+    docs = docs.join(run_scopes.select("run_id", "analyzer_id"), "run_id")
+    return expand_copies(docs).select(
+        "run_id", "doc_id", "analyzer_id", "conditions", "time_from", "time_to", "is_range", "path",
+        "value", "upl", "obs")

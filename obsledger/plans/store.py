@@ -79,15 +79,3 @@ def commit_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per run, how many rows its merge would add, keep, retire, revive and leave dormant."""
     t = tables(spark, root)
     return merge.commit_stats(t.run_scopes, t.staged_rows, t.observations, t.actions)
-
-
-def stage_observations_frame(staged_rows: DataFrame, run_scopes: DataFrame) -> DataFrame:
-    """Readable staged documents as typed observation rows stamped with the run's analyzer."""
-    docs = val.parsed_docs(val.staged_docs(staged_rows)).filter(
-        F.col("fields_ok") & F.col("conditions").isNotNull() & F.col("path").isNotNull()
-        & F.col("_src_kind").startswith("OBJECT") & F.col("time_from").isNotNull()
-        & (~F.col("is_range") | F.col("time_to").isNotNull()))
-    docs = docs.join(run_scopes.select("run_id", "analyzer_id"), "run_id")
-    return val.expand_copies(docs).select(
-        "run_id", "doc_id", "analyzer_id", "conditions", "time_from", "time_to", "is_range", "path",
-        "value", "upl", "obs")
