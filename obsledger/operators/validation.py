@@ -255,3 +255,20 @@ def typed_staged_rows(staged_rows: DataFrame, run_scopes: DataFrame) -> DataFram
     return expand_copies(docs).select(
         "run_id", "doc_id", "analyzer_id", "conditions", "time_from", "time_to", "is_range", "path",
         "value", "upl", "obs")
+
+
+def rows_in_scope(rows: DataFrame, run_scopes: DataFrame, actions: DataFrame) -> DataFrame:
+    """Typed rows whose time, cut to whole seconds, lies inside one span of their run.
+
+    Analyzers use it to keep what they emit inside the scope they declared, so that records
+    that are dirty or lie outside their upload's range do not reject the whole run.
+    """
+    lo = F.date_trunc("second", F.col("time_from"))
+    hi = F.when(F.col("is_range"), F.date_trunc("second", F.col("time_to"))).otherwise(lo)
+    keyed = rows.withColumns({"_lo": lo, "_hi": hi})
+    sp = run_spans(run_scopes, actions).select("run_id", F.col("start").alias("_s"), F.col("stop").alias("_e"))
+    cand = keyed.select("run_id", "doc_id", "_lo", "_hi").filter(F.col("_hi").isNotNull()).distinct()
+    pairs = iv.overlap_pairs(cand, sp, ["run_id"], ("_lo", "_hi"), ("_s", "_e"))
+    inside = pairs.filter((F.col("_s") <= F.col("_lo")) & (F.col("_hi") <= F.col("_e"))) \
+        .select("run_id", "doc_id", "_lo", "_hi").distinct()
+    return keyed.join(inside, ["run_id", "doc_id", "_lo", "_hi"], "left_semi").drop("_lo", "_hi")

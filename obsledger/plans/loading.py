@@ -80,7 +80,8 @@ def unmatched_payloads(spark: SparkSession, root: str) -> DataFrame:
 def load_run_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Each declared run's admitted, valid uploads in scope with their raw bytes."""
     t = tables(spark, root)
-    return up.load_run_uploads(t.run_scopes, t.analyzers, t.uploads, t.actions, t.payloads)
+    return up.load_run_uploads(t.run_scopes, t.analyzers, t.uploads, t.actions, t.payloads) \
+        .select("run_id", "upload_id", "path", "content", "n_bytes")
 
 
 def resolve_upload_actions(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ A ``Ledger`` has two roots. The *base* root holds the tables as delivered (``act
 shared by the cluster, holds everything the writing jobs add:
 
 ========================  =====================================================================
-``actions/``              appended log entries; one ``first_id=<n>`` folder per writing batch
+``actions/``              appended log entries; one ``batch=<label>`` folder per writing batch
 ``upload_validity/``      ``(upload_id, action_id, valid)`` for every admission and marking
 ``observations/``         observation rows created by commits, partitioned by ``action_id``
 ``observation_versions/`` ``(obs_id, valid)`` history entries, partitioned by ``action_id``
@@ -16,7 +16,8 @@ shared by the cluster, holds everything the writing jobs add:
 Commits write their data partitions first and their log entry last. Readers keep only
 ``observations`` and ``observation_versions`` partitions whose action id is in the log, so an
 interrupted commit stays invisible, and a retry, which allocates the same ids from the same
-log, overwrites its partitions. Log batches are named by their first id for the same reason.
+log, overwrites its partitions. Log batches are named by the job and their first id (or the
+stream's batch id) for the same reason, and a stream skips a batch whose folder is complete.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ VALIDITY = T.StructType([
     T.StructField("valid", T.BooleanType()),
 ])
 
-NEW_OBSERVATION = T.StructType([f for f in SCHEMAS["observations"].fields if f.name != "action_ids"])
+NEW_OBSERVATION = T.StructType([f for f in SCHEMAS["observations"].fields if f.name != "action_ids"]
+                               + [T.StructField("action_id", T.LongType())])
 
 VERSION = T.StructType([
     T.StructField("obs_id", T.StringType()),
@@ -52,10 +54,10 @@ QUARANTINE = T.StructType([
 STATE_SCHEMAS = {
     "actions": SCHEMAS["actions"],
     "upload_validity": VALIDITY,
-    "observations": NEW_OBSERVATION.add("action_id", T.LongType()),
+    "observations": NEW_OBSERVATION,
     "observation_versions": VERSION,
     "quarantine": QUARANTINE,
-    "skipped_requests": SCHEMAS["validity_requests"].add("reason", T.StringType()),
+    "skipped_requests": T.StructType(SCHEMAS["validity_requests"].fields + [T.StructField("reason", T.StringType())]),
     "committed_runs": T.StructType([T.StructField("run_id", T.LongType()), T.StructField("action_id", T.LongType())]),
     "staging": T.StructType([
         T.StructField("doc_id", T.StringType()), T.StructField("analyzer_id", T.StringType()),
@@ -131,14 +133,22 @@ class Ledger:
 
     # -- writing ----------------------------------------------------------------------------
 
-    def append_actions(self, rows: DataFrame, first_id: int) -> None:
-        """Write one batch of log entries; rewriting the same batch replaces it."""
-        cols = SCHEMAS["actions"].fieldNames()
-        rows.select(*cols).write.mode("overwrite").parquet(f"{self.state_root}/actions/first_id={first_id}")
+    def batch_path(self, name: str, label: str) -> str:
+        return f"{self.state_root}/{name}/batch={label}"
+
+    def has_batch(self, name: str, label: str) -> bool:
+        """Whether a batch of a state table was written completely."""
+        return path_exists(self.spark, f"{self.batch_path(name, label)}/_SUCCESS")
+
+    def append_batch(self, name: str, rows: DataFrame, label: str) -> None:
+        """Write one batch of an append-only state table; rewriting the same label replaces it."""
+        rows.select(*STATE_SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(self.batch_path(name, label))
+
+    def append_actions(self, rows: DataFrame, label: str) -> None:
+        self.append_batch("actions", rows, label)
 
-    def append_validity(self, rows: DataFrame, first_id: int) -> None:
-        rows.select(*VALIDITY.fieldNames()).write.mode("overwrite") \
-            .parquet(f"{self.state_root}/upload_validity/first_id={first_id}")
+    def append_validity(self, rows: DataFrame, label: str) -> None:
+        self.append_batch("upload_validity", rows, label)
 
     def write_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace the ``column=<value>`` partitions of a state table that ``rows`` holds."""

@@ -166,10 +166,10 @@ def load_run_uploads(run_scopes: DataFrame, analyzers: DataFrame, uploads: DataF
     runs = run_scopes.filter(scope_ok(run_scopes))
     sel = uploads_by_timespan(runs, analyzers, uploads, actions, require_complete=False) \
         .unionByName(uploads_by_id(runs, analyzers, uploads, actions, require_complete=False))
-    named = sel.select("run_id", "upload_id").join(_named_payload_key(uploads), "upload_id")
+    named = sel.select("run_id", "upload_id", "format", "admit_action_id").join(_named_payload_key(uploads), "upload_id")
     j = named.join(payloads, (named.path == payloads.path) & named.entry_key.eqNullSafe(payloads.entry_key))
     return j.select("run_id", "upload_id", named.path, "content",
-                    F.length("content").cast("long").alias("n_bytes"))
+                    F.length("content").cast("long").alias("n_bytes"), "format", "admit_action_id")
 
 
 def missing_payloads(run_scopes, analyzers, uploads, actions, payloads) -> DataFrame:
