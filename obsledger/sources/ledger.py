@@ -58,6 +58,21 @@ STATE_SCHEMAS = {
     "observation_versions": VERSION,
     "quarantine": QUARANTINE,
     "skipped_requests": T.StructType(SCHEMAS["validity_requests"].fields + [T.StructField("reason", T.StringType())]),
+    "applied_requests": T.StructType([
+        T.StructField("request_id", T.LongType()), T.StructField("action_id", T.LongType()),
+        T.StructField("upload_id", T.StringType()), T.StructField("action", T.StringType()),
+        T.StructField("start_time", T.TimestampType()), T.StructField("stop_time", T.TimestampType()),
+        T.StructField("format", T.StringType())]),
+    "stale_timespans": T.StructType([
+        T.StructField("start", T.TimestampType()), T.StructField("stop", T.TimestampType()),
+        T.StructField("analyzer_id", T.StringType())]),
+    "refresh_runs": T.StructType([
+        T.StructField("run_id", T.LongType()), T.StructField("analyzer_id", T.StringType()),
+        T.StructField("n_valid", T.LongType()), T.StructField("n_errors", T.LongType()),
+        T.StructField("accepted", T.BooleanType()), T.StructField("action_id", T.LongType()),
+        T.StructField("added", T.LongType()), T.StructField("kept", T.LongType()),
+        T.StructField("retired", T.LongType()), T.StructField("revived", T.LongType()),
+        T.StructField("dormant", T.LongType()), T.StructField("round", T.IntegerType())]),
     "committed_runs": T.StructType([T.StructField("run_id", T.LongType()), T.StructField("action_id", T.LongType())]),
     "staging": T.StructType([
         T.StructField("doc_id", T.StringType()), T.StructField("analyzer_id", T.StringType()),
@@ -78,11 +93,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class Ledger:
     """Reads and appends the store's tables below a base root and a state root."""
 
-    def __init__(self, spark: SparkSession, base_root: str, state_root: str):
+    def __init__(self, spark: SparkSession, base_root: str, state_root: str, log_from_base: bool = True):
+        """``log_from_base=False`` starts from an empty log, for a log that arrives as a stream."""
         use_utc(spark)
         self.spark = spark
         self.base_root = base_root.rstrip("/")
         self.state_root = state_root.rstrip("/")
+        self.log_from_base = log_from_base
 
     # -- reading ----------------------------------------------------------------------------
 
@@ -100,7 +117,10 @@ class Ledger:
     def actions(self) -> DataFrame:
         """The whole log: delivered entries and every appended batch."""
         cols = SCHEMAS["actions"].fieldNames()
-        return self.base("actions").select(*cols).unionByName(self.state("actions").select(*cols))
+        appended = self.state("actions").select(*cols)
+        if not self.log_from_base:
+            return appended
+        return self.base("actions").select(*cols).unionByName(appended)
 
     def committed_ids(self) -> DataFrame:
         return self.actions().filter(F.col("action") == "analyze").select("action_id")
