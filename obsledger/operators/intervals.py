@@ -78,13 +78,6 @@ def explode_spans(df: DataFrame, spans_col: str, keep: Sequence[str], start: str
     return out.select(*cols, F.col("_span.start").alias(start), F.col("_span.stop").alias(stop))
 
 
-def _join_same_keys(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Inner equi-join on ``cols`` where null equals null, keeping one copy of each column."""
-    ren = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
-    cond = [left[c].eqNullSafe(ren[f"_r_{c}"]) for c in cols]
-    return left.join(ren, cond).drop(*[f"_r_{c}" for c in cols])
-
-
 def coalesce_intervals(df: DataFrame, keys: Sequence[str], start: str = "start", stop: str = "stop",
                        gap=None, count_col: str | None = None, bucket=None) -> DataFrame:
     """Merge intervals of each timeline that overlap, touch or lie at most ``gap`` apart.
@@ -92,42 +85,45 @@ def coalesce_intervals(df: DataFrame, keys: Sequence[str], start: str = "start",
     Grouping is transitive and independent of input order: a row opens a new group only if
     its start lies beyond ``gap`` after the greatest stop of every earlier row (ordered by
     start, then stop). Results are not padded by the gap. Rows with a null bound or with
-    start after stop are ignored. Returns ``keys, start, stop`` and, if ``count_col`` is
-    given, the number of input rows in each group.
+    start after stop are ignored; a null key is a timeline of its own. Returns ``keys,
+    start, stop`` and, if ``count_col`` is given, the number of input rows in each group.
+
+    Two levels keep one huge timeline spread over many tasks. The raw rows are shuffled once,
+    by timeline and time bucket, and merged inside each bucket. The much smaller per-bucket
+    islands are then linked across buckets by two prefix scans over one summary row per
+    bucket: the greatest stop of all earlier buckets, and the number of groups they opened.
     """
     keys = list(keys)
     src = valid_intervals(df.select(*keys, start, stop), start, stop)
     width = _width(src, start, bucket)
-    src = src.withColumn("_b", F.floor(_ordinal(src, start) / F.lit(width)))
-
-    # Greatest stop of each bucket, carried forward to every later bucket of the timeline.
-    summary = src.groupBy(*keys, "_b").agg(F.max(stop).alias("_bmax"), F.count(F.lit(1)).alias("_bn"))
-    carry = summary.select(
-        *keys, "_b",
-        F.max("_bmax").over(Window.partitionBy(*keys).orderBy("_b")
-                            .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
-    )
-    w_local = Window.partitionBy(*keys, "_b").orderBy(start, stop)
-    flagged = (
-        _join_same_keys(src, carry, [*keys, "_b"])
-        .withColumn("_prev", F.greatest(
-            F.max(stop).over(w_local.rowsBetween(Window.unboundedPreceding, -1)), F.col("_carry")))
-        .withColumn("_new", F.when(
-            F.col("_prev").isNull() | (F.col(start) > _plus_gap(src, start, "_prev", gap)), 1).otherwise(0))
-        .withColumn("_local", F.sum("_new").over(w_local.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    # Number of groups opened in earlier buckets: a second small prefix scan.
-    opened = flagged.groupBy(*keys, "_b").agg(F.sum("_new").alias("_bopen"))
-    offsets = opened.select(
-        *keys, "_b",
-        F.coalesce(F.sum("_bopen").over(Window.partitionBy(*keys).orderBy("_b")
-                                        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-    )
-    grouped = _join_same_keys(flagged, offsets, [*keys, "_b"]).withColumn("_g", F.col("_off") + F.col("_local"))
+    src = src.select(F.struct(*keys).alias("_key"), start, stop,
+                     F.floor(_ordinal(src, start) / F.lit(width)).alias("_b"))
+
+    def opens(prev: Column) -> Column:
+        return F.when(prev.isNull() | (F.col(start) > _plus_gap(df, start, "_prev", gap)), 1).otherwise(0)
+
+    w_in = Window.partitionBy("_key", "_b").orderBy(start, stop)
+    before = w_in.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w_in.rowsBetween(Window.unboundedPreceding, 0)
+    local = src.withColumn("_prev", F.max(stop).over(before)) \
+        .withColumn("_new", opens(F.col("_prev"))).withColumn("_lg", F.sum("_new").over(upto))
+    islands = local.groupBy("_key", "_b", "_lg").agg(
+        F.min(start).alias(start), F.max(stop).alias(stop), F.count(F.lit(1)).alias("_n"))
+
+    per_bucket = Window.partitionBy("_key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = islands.groupBy("_key", "_b").agg(F.max(stop).alias("_bmax")) \
+        .select("_key", "_b", F.max("_bmax").over(per_bucket).alias("_carry"))
+    linked = islands.join(carry, ["_key", "_b"]) \
+        .withColumn("_prev", F.greatest(F.max(stop).over(before), F.col("_carry"))) \
+        .withColumn("_new", opens(F.col("_prev"))).withColumn("_loc", F.sum("_new").over(upto))
+    offsets = linked.groupBy("_key", "_b").agg(F.sum("_new").alias("_bo")) \
+        .select("_key", "_b", F.coalesce(F.sum("_bo").over(per_bucket), F.lit(0)).alias("_off"))
+    grouped = linked.join(offsets, ["_key", "_b"]).withColumn("_g", F.col("_off") + F.col("_loc"))
     aggs = [F.min(start).alias(start), F.max(stop).alias(stop)]
     if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
-    return grouped.groupBy(*keys, "_g").agg(*aggs).drop("_g")
+        aggs.append(F.sum("_n").cast("long").alias(count_col))
+    return grouped.groupBy("_key", "_g").agg(*aggs).select(*[F.col(f"_key.{k}").alias(k) for k in keys],
+                                                          *[a for a in [start, stop, count_col] if a])
 
 
 def union_intervals(left: DataFrame, right: DataFrame, keys: Sequence[str], start: str = "start",
@@ -179,33 +175,50 @@ def subtract_intervals(left: DataFrame, cutters: DataFrame, keys: Sequence[str],
     ``condition``, which further restricts which cutters apply to a left row; left columns
     in ``condition`` keep their names and cutter bounds are ``_cs`` and ``_ce``.
     Returns ``keys, *left_id, start, stop`` for every remaining piece.
+
+    One bucketed left outer join pairs every interval with its cutters, and the pieces come
+    from windows over each interval, so each input is read once.
     """
     keys, left_id = list(keys), list(left_id)
     ident = [*keys, *left_id, start, stop]
     lft = valid_intervals(left.select(*ident), start, stop).dropDuplicates(ident)
     cut_cols = [c for c in cutters.columns if c not in keys and c not in (start, stop)]
-    cut = cutters.select(*keys, F.col(start).alias("_cs"), F.col(stop).alias("_ce"),
-                         *[F.col(c).alias(c) for c in cut_cols])
-    pairs = overlap_pairs(lft, cut, keys, (start, stop), ("_cs", "_ce"), condition, bucket)
-    pairs = pairs.select(*ident, "_cs", "_ce")
-    # Left intervals without any cutter pass through whole.
-    untouched = lft.join(pairs.select(*ident).distinct(), ident, "left_anti")
-
-    w = Window.partitionBy(*ident).orderBy("_cs", "_ce")
-    scanned = pairs.withColumns({
+    cut = valid_intervals(cutters.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                                         F.col(start).alias("_cs"), F.col(stop).alias("_ce"), *cut_cols),
+                          "_cs", "_ce")
+    width = _width(lft, start, bucket)
+    lb = _bucketed(lft, start, stop, width)
+    rb = _bucketed(cut, "_cs", "_ce", width).withColumnRenamed("_b", "_rb")
+    on = [F.col(k) == F.col(f"_k_{k}") for k in keys] + [
+        F.col("_b") == F.col("_rb"), F.col("_cs") <= F.col(stop), F.col(start) <= F.col("_ce")]
+    if condition is not None:
+        on.append(condition)
+    cond = on[0]
+    for c in on[1:]:
+        cond = cond & c
+    j = lb.join(rb, cond, "left")
+    matched = F.col("_cs").isNotNull()
+    first_overlap = F.floor(F.greatest(_ordinal(lft, start), F.unix_micros(F.col("_cs").cast("timestamp"))
+                                       if _is_time(lft, start) else F.col("_cs").cast("long")) / F.lit(width))
+    own_bucket = F.floor(_ordinal(lft, start) / F.lit(width))
+    whole = Window.partitionBy(*ident)
+    j = j.withColumn("_nm", F.max(matched.cast("int")).over(whole)) \
+        .filter((matched & (F.col("_b") == first_overlap)) | ((F.col("_nm") == 0) & (F.col("_b") == own_bucket)))
+    w = whole.orderBy("_cs", "_ce")
+    scanned = j.withColumns({
         "_p": F.greatest(F.col(start), F.max("_ce").over(w.rowsBetween(Window.unboundedPreceding, -1))),
-        "_last": F.max("_ce").over(Window.partitionBy(*ident)),
+        "_last": F.max("_ce").over(whole),
         "_rn": F.row_number().over(w),
     })
-    gap_piece = F.when(F.col("_p") < F.col("_cs"), F.struct(F.col("_p").alias("s"), F.col("_cs").alias("e")))
-    tail_piece = F.when((F.col("_rn") == 1) & (F.col("_last") < F.col(stop)),
+    untouched = F.when(F.col("_nm") == 0, F.struct(F.col(start).alias("s"), F.col(stop).alias("e")))
+    gap_piece = F.when(matched & (F.col("_p") < F.col("_cs")), F.struct(F.col("_p").alias("s"), F.col("_cs").alias("e")))
+    tail_piece = F.when(matched & (F.col("_rn") == 1) & (F.col("_last") < F.col(stop)),
                         F.struct(F.col("_last").alias("s"), F.col(stop).alias("e")))
-    pieces = (
-        scanned.select(*keys, *left_id, F.explode(F.array(gap_piece, tail_piece)).alias("_p"))
-        .filter(F.col("_p").isNotNull())
-        .select(*keys, *left_id, F.col("_p.s").alias(start), F.col("_p.e").alias(stop))
+    return (
+        scanned.select(*keys, *left_id, F.explode(F.array(untouched, gap_piece, tail_piece)).alias("_piece"))
+        .filter(F.col("_piece").isNotNull())
+        .select(*keys, *left_id, F.col("_piece.s").alias(start), F.col("_piece.e").alias(stop))
     )
-    return pieces.unionByName(untouched)
 
 
 def touching_islands(islands: DataFrame, probes: DataFrame, keys: Sequence[str], start: str = "start",
