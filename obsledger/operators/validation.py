@@ -209,7 +209,7 @@ def check_fields(staged_rows: DataFrame) -> DataFrame:
 
 
 def check_conditions(staged_rows: DataFrame, run_scopes: DataFrame, analyzers: DataFrame) -> DataFrame:
-    docs = parsed_docs(staged_docs(staged_rows)).filter(F.col("_cond_kind").startswith("ARRAY")
+    docs = parsed_docs(staged_docs(staged_rows)).filter(F.col("_cond_kind").isin("ARRAY<STRING>", "ARRAY<VOID>")
                                                         & F.col("conditions").isNotNull())
     declared = run_scopes.select("run_id", "analyzer_id").join(
         analyzers.select("analyzer_id", "output_types"), "analyzer_id").select("run_id", "output_types")
