@@ -88,3 +88,10 @@ def resolve_upload_actions(spark: SparkSession, root: str) -> DataFrame:
     """Admitting action and time range of every upload a declared run lists."""
     t = tables(spark, root)
     return validation.resolve_upload_actions(t.run_scopes, t.actions)
+
+
+def missing_run_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Uploads a declared run would load whose payload bytes are missing."""
+    t = tables(spark, root)
+    return up.missing_payloads(t.run_scopes, t.analyzers, t.uploads, t.actions, t.payloads) \
+        .select("run_id", "upload_id", "path", "entry_key")

@@ -178,3 +178,11 @@ def straddling_uploads(spark: SparkSession, root: str) -> DataFrame:
     per = pairs.groupBy("run_id", "upload_id").agg(
         F.count(F.lit(1)).alias("n_spans"), F.max(inside.cast("int")).alias("_inside"))
     return per.filter(F.col("_inside") == 0).select("run_id", "upload_id", "n_spans")
+
+
+def skipped_validity_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Validity requests that log nothing, with the reason: no flag, or an upload never admitted."""
+    from obsledger.operators import ingest
+
+    t = _t(spark, root)
+    return ingest.skipped_requests(t.validity_requests, t.actions).select("request_id", "upload_id", "valid", "reason")
