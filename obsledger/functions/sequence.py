@@ -1,8 +1,11 @@
 """Dense, ordered numbering of rows without a single-partition window.
 
-A global ``row_number()`` would pull every row into one task. Instead rows are numbered
-inside ordered buckets (for example the hour of arrival), and each bucket's size becomes an
-offset through a window over the small per-bucket summary: a two-level prefix count.
+A global ``row_number()`` would pull every row into one task. Instead the rows are range
+partitioned on the ordering columns, so the partitions themselves are in order. Each
+partition is numbered by a window, and the partition sizes are turned into offsets by a
+prefix sum over one summary row per partition. The ordering columns must be unique
+together. Range boundaries are sampled from the data, so one busy hour or one hot value of
+the first column still spreads over many partitions.
 """
 
 from __future__ import annotations
@@ -11,17 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_sequence(df: DataFrame, order: list[Column], bucket: Column, start: Column, out: str) -> DataFrame:
+def dense_sequence(df: DataFrame, order: list[Column], start: Column, out: str) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order``.
 
-    ``bucket`` must not decrease along ``order`` (e.g. a time truncated to the hour when the
-    order starts with that time). ``start`` is a scalar column such as a scalar subquery
-    over the log's greatest id.
+    ``start`` is a scalar column, such as a scalar subquery over the log's greatest id.
+    The numbered rows are checkpointed, so the partitioning that the numbers rely on is
+    computed once.
     """
-    d = df.withColumn("_bk", bucket)
-    d = d.withColumn("_rn", F.row_number().over(Window.partitionBy("_bk").orderBy(*order)))
-    sizes = d.groupBy("_bk").agg(F.count(F.lit(1)).alias("_n"))
-    offs = sizes.select("_bk", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    return d.join(offs, "_bk").withColumn(out, (start + F.col("_off") + F.col("_rn")).cast("long")) \
-        .drop("_bk", "_rn", "_off")
+    parts = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    numbered = parts.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))) \
+        .checkpoint()
+    sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offs = sizes.select("_pid", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return numbered.join(offs, "_pid").withColumn(out, (start + F.col("_off") + F.col("_rn")).cast("long")) \
+        .drop("_pid", "_rn", "_off")

@@ -38,8 +38,7 @@ def admissible_uploads(uploads: DataFrame, actions: DataFrame, extra: Column | N
 def admit_uploads(uploads: DataFrame, actions: DataFrame, extra: Column | None = None) -> DataFrame:
     """New upload actions for admissible uploads, ids increasing in (uploaded_at, upload_id)."""
     ready = admissible_uploads(uploads, actions, extra)
-    numbered = dense_sequence(ready, [F.col("uploaded_at"), F.col("upload_id")],
-                              F.date_trunc("hour", F.col("uploaded_at")), log_max_id(actions), "action_id")
+    numbered = dense_sequence(ready, [F.col("uploaded_at"), F.col("upload_id")], log_max_id(actions), "action_id")
     return numbered.select("action_id", "upload_id", F.lit("upload").alias("action"), "format",
                            "start_time", "stop_time", F.lit(True).alias("valid"))
 
@@ -79,8 +78,7 @@ def skipped_requests(requests: DataFrame, actions: DataFrame) -> DataFrame:
 def apply_validity_requests(requests: DataFrame, actions: DataFrame) -> DataFrame:
     """One marking action per applicable request, ids increasing with ``request_id``."""
     ok = applicable_requests(requests, actions)
-    numbered = dense_sequence(ok, [F.col("request_id")], F.floor(F.col("request_id") / F.lit(1 << 16)),
-                              log_max_id(actions), "action_id")
+    numbered = dense_sequence(ok, [F.col("request_id")], log_max_id(actions), "action_id")
     action = F.when(F.col("valid"), "marked_valid").otherwise("marked_invalid")
     return numbered.select("request_id", "action_id", "upload_id", action.alias("action"),
                            "start_time", "stop_time", "format")

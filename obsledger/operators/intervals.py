@@ -245,3 +245,17 @@ def align_hourly(df: DataFrame, start: str = "start", stop: str = "stop",
                  out: tuple[str, str] = ("start", "stop")) -> DataFrame:
     """Widen spans to whole hours: start down to the hour, stop up unless already on it."""
     return df.withColumns({out[0]: hour_floor(F.col(start)), out[1]: hour_ceil(F.col(stop))})
+
+
+def within_bounds(df: DataFrame, lo_col: str, hi_col: str, spans: DataFrame, start: str = "start",
+                  stop: str = "stop") -> DataFrame:
+    """Rows with ``lo_col >= min(start)`` and ``hi_col <= max(stop)`` over ``spans``.
+
+    A cheap pre-filter before a range join with a small table of spans: the two bounds are
+    computed first and applied as literals, so the filter reaches the Parquet scan and skips
+    row groups whose time statistics lie outside every span.
+    """
+    lo, hi = spans.agg(F.min(start), F.max(stop)).first()
+    if lo is None or hi is None:
+        return df.filter(F.lit(False))
+    return df.filter((F.col(lo_col) >= F.lit(lo)) & (F.col(hi_col) <= F.lit(hi)))

@@ -60,13 +60,13 @@ def lineage_uploads(spark: SparkSession, root: str) -> DataFrame:
 def candidates_by_timespan(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows a time-scoped run's commit would replace."""
     t = tables(spark, root)
-    return merge.with_valid(merge.time_candidates(t.run_scopes, t.observations), t.observations)
+    return merge.time_candidates(t.run_scopes, t.observations).select("run_id", "obs_id", "valid")
 
 
 def candidates_by_lineage(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows derived from an upload-scoped run's listed uploads."""
     t = tables(spark, root)
-    return merge.with_valid(merge.lineage_candidates(t.run_scopes, t.observations, t.actions), t.observations)
+    return merge.lineage_candidates(t.run_scopes, t.observations, t.actions).select("run_id", "obs_id", "valid")
 
 
 def merge_run_outcomes(spark: SparkSession, root: str) -> DataFrame:

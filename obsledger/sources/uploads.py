@@ -41,7 +41,8 @@ def uploads_by_timespan(run_scopes: DataFrame, analyzers: DataFrame, uploads: Da
     ups = uploads
     if require_complete:
         ups = ups.filter(F.coalesce(F.col("complete"), F.lit(False)))
-    ups = ups.select("upload_id", "format", F.col("start_time").alias("_us"), F.col("stop_time").alias("_ue"))
+    ups = iv.within_bounds(ups, "start_time", "stop_time", spans, "_s", "_e") \
+        .select("upload_id", "format", F.col("start_time").alias("_us"), F.col("stop_time").alias("_ue"))
     pairs = iv.overlap_pairs(ups, spans, ["format"], ("_us", "_ue"), ("_s", "_e")) \
         .filter((F.col("_s") <= F.col("_us")) & (F.col("_ue") <= F.col("_e")))
     cands = pairs.select("run_id", "upload_id", "format", F.col("max_action_id").alias("_bound"))
