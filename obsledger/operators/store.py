@@ -91,35 +91,47 @@ def retraction_impact(observations: DataFrame, actions: DataFrame) -> DataFrame:
 def lineage_uploads(spark, observations: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Upload action ids each observation derives from, following ``sources.obs`` back.
 
-    Iterates a join of the current state with the observation-to-parent edges until no set
-    and no depth changes (at most ``max_rounds`` rounds, which bounds chains through
-    cycles). Each round's state is checkpointed to the session's checkpoint folder, so the
-    lineage stays short and a lost executor recomputes one round only.
+    Observations with no existing parent keep their own ids and never change, so the
+    iteration runs only over derived observations: the contribution of parents that are not
+    derived is joined once, and each round joins the derived rows' parent links with the
+    previous round's derived state until no set and no depth changes (at most
+    ``max_rounds`` rounds, which also ends chains through cycles). Each round's state is
+    checkpointed to the session's checkpoint folder, so the lineage plan stays short and a
+    lost executor recomputes one round only.
     """
+    empty_ids = F.array().cast("array<bigint>")
     base = observations.select(
         "obs_id",
-        F.array_sort(F.array_distinct(F.coalesce("sources.upl", F.array().cast("array<bigint>")))).alias("upl"),
+        F.array_sort(F.array_distinct(F.coalesce("sources.upl", empty_ids))).alias("upl"),
         F.coalesce("sources.obs", F.array().cast("array<string>")).alias("_parents"),
-    )
+    ).withColumn("depth", F.when(F.size("_parents") > 0, 1).otherwise(0))
     edges = base.select("obs_id", F.explode(F.array_distinct("_parents")).alias("parent")) \
-        .join(base.select(F.col("obs_id").alias("parent")), "parent", "left_semi")
-    state = base.select("obs_id", "upl",
-                        F.when(F.size("_parents") > 0, 1).otherwise(0).alias("depth")).checkpoint()
-    own = base.select("obs_id", F.col("upl").alias("_own"),
-                      F.when(F.size("_parents") > 0, 1).otherwise(0).alias("_d0"))
+        .join(base.select(F.col("obs_id").alias("parent")), "parent", "left_semi").checkpoint()
+    derived = edges.select("obs_id").distinct()
+    leaves = base.join(derived, "obs_id", "left_anti").select("obs_id", "upl", "depth")
+    # What parents that are not derived give each derived row; computed once.
+    from_leaves = edges.join(leaves.select(F.col("obs_id").alias("parent"), F.col("upl").alias("_pu"),
+                                           F.col("depth").alias("_pd")), "parent") \
+        .groupBy("obs_id").agg(F.array_distinct(F.flatten(F.collect_list("_pu"))).alias("_lu"),
+                               F.max("_pd").alias("_ld"))
+    own = base.join(derived, "obs_id", "left_semi").join(from_leaves, "obs_id", "left") \
+        .select("obs_id", F.array_sort(F.array_distinct(F.concat("upl", F.coalesce("_lu", empty_ids)))).alias("_own"),
+                F.coalesce(F.col("_ld") + 1, F.lit(1)).alias("_d0")).checkpoint()
+    inner = edges.join(derived.select(F.col("obs_id").alias("parent")), "parent", "left_semi").checkpoint()
+    state = own.select("obs_id", F.col("_own").alias("upl"), F.col("_d0").alias("depth"))
     for _ in range(max_rounds):
-        up = edges.join(state.select(F.col("obs_id").alias("parent"), F.col("upl").alias("_pu"),
+        up = inner.join(state.select(F.col("obs_id").alias("parent"), F.col("upl").alias("_pu"),
                                      F.col("depth").alias("_pd")), "parent") \
             .groupBy("obs_id").agg(F.array_distinct(F.flatten(F.collect_list("_pu"))).alias("_inh"),
                                    F.max("_pd").alias("_md"))
         nxt = own.join(up, "obs_id", "left").select(
             "obs_id",
-            F.array_sort(F.array_distinct(F.concat("_own", F.coalesce("_inh", F.array().cast("array<bigint>")))))
-            .alias("upl"),
-            F.when(F.col("_md").isNotNull(), F.col("_md") + 1).otherwise(F.col("_d0")).alias("depth"),
+            F.array_sort(F.array_distinct(F.concat("_own", F.coalesce("_inh", empty_ids)))).alias("upl"),
+            F.greatest(F.col("_d0"), F.col("_md") + 1).alias("depth"),
         ).checkpoint()
         changed = nxt.join(state, ["obs_id", "upl", "depth"], "left_anti").limit(1).count()
         state = nxt
         if changed == 0:
             break
-    return state.select("obs_id", F.col("upl").alias("upload_action_ids"), F.col("depth").cast("int"))
+    return leaves.unionByName(state).select("obs_id", F.col("upl").alias("upload_action_ids"),
+                                            F.col("depth").cast("int"))
