@@ -88,17 +88,20 @@ def same_code_runs(actions: DataFrame, analyzers: DataFrame) -> DataFrame:
      .withColumn("n_uploads", F.when(F.col("n_uploads") < 0, 0).otherwise(F.col("n_uploads")))
 
 
-def stale_pieces(actions: DataFrame, analyzers: DataFrame, order: str = "log") -> DataFrame:
+def stale_pieces(actions: DataFrame, analyzers: DataFrame, order: str = "log",
+                 inputs: DataFrame | None = None) -> DataFrame:
     """Input spans of time-scoped analyzers minus the spans of later current-code runs.
 
     ``order='log'`` removes a run's spans from inputs logged at or before the run itself;
     ``order='snapshot'`` judges a run by the newest entry it saw (``max_action_id``), so
     input logged while it was working stays stale, and ignores an analyzer's own runs as
     its inputs. Late inputs are never dropped: an input logged after a run over its time is
-    not cut by that run. The pieces are not merged yet.
+    not cut by that run. The pieces are not merged yet. ``inputs`` may pass the analyzers'
+    input actions when the caller has them already.
     """
     timed = analyzers.filter(~F.coalesce(F.col("direct"), F.lit(False)))
-    inputs = input_actions(actions, timed, exclude_own_runs=(order == "snapshot"))
+    if inputs is None:
+        inputs = input_actions(actions, timed, exclude_own_runs=(order == "snapshot"))
     in_spans = iv.explode_spans(inputs, "timespans", ["analyzer_id", "action_id"])
     runs = current_code_runs(actions, timed)
     bound = "action_id" if order == "log" else "max_action_id"
@@ -131,10 +134,14 @@ def input_coverage(actions: DataFrame, analyzers: DataFrame, gap=None, count_col
 
 
 def stale_bursts(actions: DataFrame, analyzers: DataFrame, gap=None) -> DataFrame:
-    """Whole input bursts (input spans grouped at most ``gap`` apart) touching a stale range."""
+    """Whole input bursts (input spans grouped at most ``gap`` apart) touching a stale range.
+
+    The analyzers' inputs are found once and serve both the bursts and the stale ranges.
+    """
     timed = analyzers.filter(~F.coalesce(F.col("direct"), F.lit(False)))
-    bursts = input_coverage(actions, timed, gap=gap)
-    stale = stale_timespans(actions, timed)
+    inputs = input_actions(actions, timed)
+    bursts = iv.coalesce_intervals(iv.explode_spans(inputs, "timespans", ["analyzer_id"]), ["analyzer_id"], gap=gap)
+    stale = iv.coalesce_intervals(stale_pieces(actions, timed, inputs=inputs), ["analyzer_id"])
     return iv.touching_islands(bursts, stale, ["analyzer_id"])
 
 

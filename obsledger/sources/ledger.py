@@ -90,6 +90,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame whose plan knows it is empty, so joins with it can be broadcast."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 class Ledger:
     """Reads and appends the store's tables below a base root and a state root."""
 
@@ -111,7 +116,7 @@ class Ledger:
         schema = STATE_SCHEMAS[name]
         path = f"{self.state_root}/{name}"
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def actions(self) -> DataFrame:
