@@ -83,7 +83,7 @@ def parsed_docs(docs: DataFrame) -> DataFrame:
         "value": F.when(F.schema_of_variant(value) != "VOID", F.to_json(value)),
         "upl": F.try_variant_get(v, "$.sources.upl", "array<bigint>"),
         "obs": F.try_variant_get(v, "$.sources.obs", "array<string>"),
-        "time_text": F.when(F.col("_time_kind").isNotNull(), F.to_json(F.try_variant_get(v, "$.time", "variant"))),
+        "time_text": F.get_json_object("raw", "$.time"),
     })
 
 
