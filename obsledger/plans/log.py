@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 
 from obsledger.operators import intervals as iv
 from obsledger.operators import staleness as st
-from obsledger.session import use_utc
+from obsledger.plans._common import tables as _t
 from obsledger.sources.tables import Tables
 
 
-def _t(spark: SparkSession, root: str) -> Tables:
-    use_utc(spark)
-    return Tables(spark, root)
-
-
 def stale_timespans(spark: SparkSession, root: str) -> DataFrame:
     """Merged ranges per time-scoped analyzer whose inputs changed after its last current-code runs."""
     t = _t(spark, root)
