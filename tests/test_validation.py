@@ -89,3 +89,15 @@ def test_scope_checks(spark):
     runs = spark.createDataFrame([(*r, "u", "v", dt.datetime(2016, 1, 3)) for r in rows], SCHEMAS["run_scopes"])
     got = {r.run_id: r.reason for r in val.scope_checks(runs).collect()}
     assert got == {1: "no snapshot bound", 2: "no scope", 3: "both scopes", 4: "bad span", 5: None, 6: None}
+
+
+def test_staging_keeps_readable_documents_only(spark):
+    raws = [doc(), doc(), doc(_id="r", time={"from": "2016-06-12T05:00:00.25", "to": "2016-06-12T06:00:00"}),
+            doc(_id="bad-path", path="x"), doc(_id="num-conds", conditions=[1]), doc(_id="no-time", time="soon"),
+            doc(_id="null-value", value=None), "not json"]
+    staged, runs, an, acts = setup(spark, raws)
+    rows = val.typed_staged_rows(staged, runs).collect()
+    got = sorted((r.doc_id, r.is_range, r.value) for r in rows)
+    assert got == [("null-value", False, None), ("o1", False, "12.5"), ("o1", False, "12.5"), ("r", True, "12.5")]
+    ranged = [r for r in rows if r.doc_id == "r"][0]
+    assert ranged.time_from == dt.datetime(2016, 6, 12, 5, 0, 0, 250000) and ranged.upl == [0]
