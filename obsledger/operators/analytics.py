@@ -11,6 +11,7 @@ from obsledger.operators import intervals as iv
 from obsledger.operators import staleness as st
 from obsledger.operators.ingest import admitted_ids
 from obsledger.operators.store import current
+from obsledger.sources.uploads import extra_field
 
 # Value rules per condition: (condition, kind, min, max); None means no bound.
 VALUE_RULES = [
@@ -153,7 +154,7 @@ def approx_rtt_quantiles(observations: DataFrame, accuracy: int = 1000) -> DataF
 
 
 def vantage_sessions(uploads: DataFrame, gap: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
-    v = uploads.select(F.get_json_object("extra", "$.vantage").alias("vantage"),
+    v = uploads.select(extra_field("vantage").alias("vantage"),
                        F.col("start_time").alias("start"), F.col("stop_time").alias("stop")) \
         .filter(F.col("vantage").isNotNull())
     return iv.coalesce_intervals(v, ["vantage"], gap=gap, count_col="n_uploads")

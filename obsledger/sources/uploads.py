@@ -79,7 +79,7 @@ def uploads_where(uploads: DataFrame, actions: DataFrame, predicate: Column, gua
 
 def extra_field(name: str) -> Column:
     """A key of the ``extra`` JSON text; null when the text is null or unreadable."""
-    return F.get_json_object(F.col("extra"), f"$.{name}")
+    return F.try_variant_get(F.try_parse_json(F.col("extra")), f"$.{name}", "string")
 
 
 def sequence_entries(payloads: DataFrame, uploads: DataFrame) -> DataFrame:
