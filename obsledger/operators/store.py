@@ -135,3 +135,19 @@ def lineage_uploads(spark, observations: DataFrame, max_rounds: int = 64) -> Dat
             break
     return leaves.unionByName(state).select("obs_id", F.col("upl").alias("upload_action_ids"),
                                             F.col("depth").cast("int"))
+
+
+def commit_history(observations: DataFrame) -> DataFrame:
+    """Per analyzer and committing action, how many rows it added, revived and retired.
+
+    Read back from the validity histories: an observation's oldest entry is the commit that
+    added it, later valid entries are revivals and invalid entries are retirements.
+    """
+    e = observations.select("analyzer_id", F.size("action_ids").alias("_n"),
+                            F.posexplode("action_ids").alias("_pos", "_e"))
+    added = F.col("_pos") == F.col("_n") - 1
+    return e.groupBy("analyzer_id", F.col("_e.id").alias("action_id")).agg(
+        F.count_if(added).alias("n_added"),
+        F.count_if(~added & F.col("_e.valid")).alias("n_revived"),
+        F.count_if(~added & ~F.col("_e.valid")).alias("n_retired"),
+    )

@@ -95,3 +95,11 @@ def missing_run_payloads(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return up.missing_payloads(t.run_scopes, t.analyzers, t.uploads, t.actions, t.payloads) \
         .select("run_id", "upload_id", "path", "entry_key")
+
+
+def run_input_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Per declared run, how many uploads and payload bytes it would load, by format."""
+    t = tables(spark, root)
+    loaded = up.load_run_uploads(t.run_scopes, t.analyzers, t.uploads, t.actions, t.payloads)
+    return loaded.groupBy("run_id", "format").agg(F.count(F.lit(1)).alias("n_uploads"),
+                                                  F.sum("n_bytes").cast("long").alias("n_bytes"))

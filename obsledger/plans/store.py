@@ -79,3 +79,9 @@ def commit_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per run, how many rows its merge would add, keep, retire, revive and leave dormant."""
     t = tables(spark, root)
     return merge.commit_stats(t.run_scopes, t.staged_rows, t.observations, t.actions)
+
+
+def commit_history(spark: SparkSession, root: str) -> DataFrame:
+    """What every commit did to the store: rows added, revived and retired, per analyzer."""
+    t = tables(spark, root)
+    return store.commit_history(t.observations)
