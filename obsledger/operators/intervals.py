@@ -13,6 +13,9 @@ keep them fit for very large, skewed timelines:
 * Range joins (``overlap_pairs``) add an equality on a time bucket: each interval is
   repeated for every bucket it covers, and a pair is kept only in the bucket where its
   overlap begins, so no pair is produced twice and no nested-loop join is planned.
+
+Expressions are written as SQL text (``selectExpr``, ``F.expr``): each becomes one call into
+the JVM, which keeps the cost of building these large plans small.
 """
 
 from __future__ import annotations
@@ -31,6 +34,11 @@ HOUR = _dt.timedelta(hours=1)
 INT_BUCKET = 1 << 20
 
 
+def q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _is_time(df: DataFrame, col: str) -> bool:
     return isinstance(df.schema[col].dataType, (T.TimestampType, T.TimestampNTZType))
 
@@ -43,39 +51,41 @@ def _width(df: DataFrame, col: str, bucket) -> int:
     return int(bucket)
 
 
-def _ordinal(df: DataFrame, col: str) -> Column:
+def _ordinal_sql(is_time: bool, col: str) -> str:
     """The bound as a long: microseconds for timestamps, the value itself for integers."""
-    if _is_time(df, col):
-        return F.unix_micros(F.col(col).cast("timestamp"))
-    return F.col(col).cast("long")
+    return f"unix_micros(CAST({q(col)} AS TIMESTAMP))" if is_time else f"CAST({q(col)} AS BIGINT)"
+
+
+def _ordinal(df: DataFrame, col: str) -> Column:
+    return F.expr(_ordinal_sql(_is_time(df, col), col))
 
 
-def _plus_gap(df: DataFrame, bound: str, col: str, gap) -> Column:
-    c = F.col(col)
+def _gap_sql(is_time: bool, gap) -> str:
+    """SQL text adding ``gap`` to a bound, or an empty string for no gap."""
     if gap is None or gap == 0:
-        return c
+        return ""
     if isinstance(gap, _dt.timedelta):
-        if not _is_time(df, bound):
+        if not is_time:
             raise TypeError("a time gap needs timestamp bounds")
-        return c + F.lit(gap)
-    return c + F.lit(gap)
+        return f" + make_dt_interval(0, 0, 0, {gap / _dt.timedelta(seconds=1)!r})"
+    return f" + {int(gap)}"
 
 
 def valid_intervals(df: DataFrame, start: str = "start", stop: str = "stop") -> DataFrame:
     """Rows with both bounds present and ``start <= stop``."""
-    return df.filter(F.col(start).isNotNull() & F.col(stop).isNotNull() & (F.col(start) <= F.col(stop)))
+    return df.filter(f"{q(start)} IS NOT NULL AND {q(stop)} IS NOT NULL AND {q(start)} <= {q(stop)}")
 
 
 def explode_spans(df: DataFrame, spans_col: str, keep: Sequence[str], start: str = "start",
                   stop: str = "stop", with_pos: bool = False) -> DataFrame:
     """One row per element of an ``ARRAY<STRUCT<start, stop>>`` column, null lists giving none."""
+    kept = [q(k) for k in keep]
     if with_pos:
-        out = df.select(*keep, F.posexplode(spans_col).alias("pos", "_span"))
-        cols = [*keep, "pos"]
+        out = df.selectExpr(*kept, f"posexplode({q(spans_col)}) AS (pos, _span)")
+        kept.append("pos")
     else:
-        out = df.select(*keep, F.explode(spans_col).alias("_span"))
-        cols = list(keep)
-    return out.select(*cols, F.col("_span.start").alias(start), F.col("_span.stop").alias(stop))
+        out = df.selectExpr(*kept, f"explode({q(spans_col)}) AS _span")
+    return out.selectExpr(*kept, f"_span.start AS {q(start)}", f"_span.stop AS {q(stop)}")
 
 
 def coalesce_intervals(df: DataFrame, keys: Sequence[str], start: str = "start", stop: str = "stop",
@@ -95,35 +105,37 @@ def coalesce_intervals(df: DataFrame, keys: Sequence[str], start: str = "start",
     """
     keys = list(keys)
     src = valid_intervals(df.select(*keys, start, stop), start, stop)
+    is_time = _is_time(src, start)
     width = _width(src, start, bucket)
-    src = src.select(F.struct(*keys).alias("_key"), start, stop,
-                     F.floor(_ordinal(src, start) / F.lit(width)).alias("_b"))
-
-    def opens(prev: Column) -> Column:
-        return F.when(prev.isNull() | (F.col(start) > _plus_gap(df, start, "_prev", gap)), 1).otherwise(0)
-
-    w_in = Window.partitionBy("_key", "_b").orderBy(start, stop)
-    before = w_in.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w_in.rowsBetween(Window.unboundedPreceding, 0)
-    local = src.withColumn("_prev", F.max(stop).over(before)) \
-        .withColumn("_new", opens(F.col("_prev"))).withColumn("_lg", F.sum("_new").over(upto))
+    s, e = q(start), q(stop)
+    plus_gap = _gap_sql(is_time, gap)
+    key_struct = "struct(" + ", ".join(q(k) for k in keys) + ") AS _key" if keys else "struct(1 AS k) AS _key"
+    src = src.selectExpr(key_struct, s, e, f"floor({_ordinal_sql(is_time, start)} / {width}) AS _b")
+
+    in_bucket = f"PARTITION BY _key, _b ORDER BY {s}, {e}"
+    before = f"OVER ({in_bucket} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    upto = f"OVER ({in_bucket} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    opens = f"CASE WHEN _prev IS NULL OR {s} > _prev{plus_gap} THEN 1 ELSE 0 END AS _new"
+
+    local = src.selectExpr("*", f"max({e}) {before} AS _prev") \
+        .selectExpr("*", opens).selectExpr("*", f"sum(_new) {upto} AS _lg")
     islands = local.groupBy("_key", "_b", "_lg").agg(
-        F.min(start).alias(start), F.max(stop).alias(stop), F.count(F.lit(1)).alias("_n"))
+        F.expr(f"min({s})").alias(start), F.expr(f"max({e})").alias(stop), F.expr("count(1)").alias("_n"))
 
-    per_bucket = Window.partitionBy("_key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = islands.groupBy("_key", "_b").agg(F.max(stop).alias("_bmax")) \
-        .select("_key", "_b", F.max("_bmax").over(per_bucket).alias("_carry"))
+    earlier = "OVER (PARTITION BY _key ORDER BY _b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    carry = islands.groupBy("_key", "_b").agg(F.expr(f"max({e})").alias("_bmax")) \
+        .selectExpr("_key", "_b", f"max(_bmax) {earlier} AS _carry")
     linked = islands.join(carry, ["_key", "_b"]) \
-        .withColumn("_prev", F.greatest(F.max(stop).over(before), F.col("_carry"))) \
-        .withColumn("_new", opens(F.col("_prev"))).withColumn("_loc", F.sum("_new").over(upto))
-    offsets = linked.groupBy("_key", "_b").agg(F.sum("_new").alias("_bo")) \
-        .select("_key", "_b", F.coalesce(F.sum("_bo").over(per_bucket), F.lit(0)).alias("_off"))
-    grouped = linked.join(offsets, ["_key", "_b"]).withColumn("_g", F.col("_off") + F.col("_loc"))
-    aggs = [F.min(start).alias(start), F.max(stop).alias(stop)]
+        .selectExpr("*", f"greatest(max({e}) {before}, _carry) AS _prev2") \
+        .selectExpr("*", opens.replace("_prev", "_prev2")).selectExpr("*", f"sum(_new) {upto} AS _loc")
+    offsets = linked.groupBy("_key", "_b").agg(F.expr("sum(_new)").alias("_bo")) \
+        .selectExpr("_key", "_b", f"coalesce(sum(_bo) {earlier}, 0) AS _off")
+    grouped = linked.join(offsets, ["_key", "_b"]).selectExpr("*", "_off + _loc AS _g")
+    aggs = [F.expr(f"min({s})").alias(start), F.expr(f"max({e})").alias(stop)]
     if count_col:
-        aggs.append(F.sum("_n").cast("long").alias(count_col))
-    return grouped.groupBy("_key", "_g").agg(*aggs).select(*[F.col(f"_key.{k}").alias(k) for k in keys],
-                                                          *[a for a in [start, stop, count_col] if a])
+        aggs.append(F.expr("CAST(sum(_n) AS BIGINT)").alias(count_col))
+    return grouped.groupBy("_key", "_g").agg(*aggs).selectExpr(
+        *[f"_key.{q(k)} AS {q(k)}" for k in keys], *[q(a) for a in [start, stop, count_col] if a])
 
 
 def union_intervals(left: DataFrame, right: DataFrame, keys: Sequence[str], start: str = "start",
@@ -133,92 +145,100 @@ def union_intervals(left: DataFrame, right: DataFrame, keys: Sequence[str], star
     return coalesce_intervals(left.select(*cols).unionByName(right.select(*cols)), keys, start, stop)
 
 
-def _bucketed(df: DataFrame, start: str, stop: str, width: int) -> DataFrame:
-    lo = F.floor(_ordinal(df, start) / F.lit(width))
-    hi = F.floor(_ordinal(df, stop) / F.lit(width))
-    return df.withColumn("_b", F.explode(F.sequence(lo, hi)))
+def _bucketed(df: DataFrame, start: str, stop: str, width: int, out: str = "_b") -> DataFrame:
+    is_time = _is_time(df, start)
+    lo = f"floor({_ordinal_sql(is_time, start)} / {width})"
+    hi = f"floor({_ordinal_sql(is_time, stop)} / {width})"
+    return df.selectExpr("*", f"explode(sequence({lo}, {hi})) AS {out}")
+
+
+def _condition(condition) -> Column:
+    return F.expr(condition) if isinstance(condition, str) else condition
 
 
 def overlap_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str],
                   left_bounds: tuple[str, str], right_bounds: tuple[str, str],
-                  condition: Column | None = None, bucket=None) -> DataFrame:
+                  condition: Column | str | None = None, bucket=None) -> DataFrame:
     """All pairs of a left and a right interval with equal keys that overlap or touch.
 
     ``[a, b]`` and ``[c, d]`` touch when ``a <= d`` and ``c <= b``. Column names of the two
     sides must be distinct apart from ``keys``. Rows with invalid bounds are ignored. The
     join is an equi-join on ``keys`` and a time bucket; each pair appears once.
+    ``condition`` (a Column or SQL text) further restricts the pairs.
     """
     ls, le = left_bounds
     rs, re_ = right_bounds
     left = valid_intervals(left, ls, le)
     right = valid_intervals(right, rs, re_)
+    is_time = _is_time(left, ls)
     width = _width(left, ls, bucket)
     lb = _bucketed(left, ls, le, width)
     rb = _bucketed(right, rs, re_, width)
-    cond = (F.col(rs) <= F.col(le)) & (F.col(ls) <= F.col(re_))
-    if condition is not None:
-        cond = cond & condition
+    cond = f"{q(rs)} <= {q(le)} AND {q(ls)} <= {q(re_)}"
     pairs = lb.join(rb, [*keys, "_b"]).filter(cond)
-    first = F.floor(F.greatest(_ordinal(pairs, ls), _ordinal(pairs, rs)) / F.lit(width))
-    return pairs.filter(F.col("_b") == first).drop("_b")
+    if condition is not None:
+        pairs = pairs.filter(_condition(condition))
+    first = f"floor(greatest({_ordinal_sql(is_time, ls)}, {_ordinal_sql(is_time, rs)}) / {width})"
+    return pairs.filter(f"_b = {first}").drop("_b")
 
 
 def subtract_intervals(left: DataFrame, cutters: DataFrame, keys: Sequence[str],
                        left_id: Sequence[str] = (), start: str = "start", stop: str = "stop",
-                       condition: Column | None = None, bucket=None) -> DataFrame:
+                       condition: Column | str | None = None, bucket=None) -> DataFrame:
     """Cut the ``cutters`` out of each left interval.
 
     Cutting ``[c, d]`` from ``[s, e]`` leaves ``[s, c]`` and ``[d, e]`` where non-empty
     (strictly longer than a point), so cut points stay in the result and pieces may touch.
     A left interval with no overlapping or touching cutter passes through unchanged, even a
     point. ``cutters`` has columns ``keys, start, stop`` and any columns named in
-    ``condition``, which further restricts which cutters apply to a left row; left columns
-    in ``condition`` keep their names and cutter bounds are ``_cs`` and ``_ce``.
-    Returns ``keys, *left_id, start, stop`` for every remaining piece.
+    ``condition`` (a Column or SQL text), which further restricts which cutters apply to a
+    left row; left columns in ``condition`` keep their names and cutter bounds are ``_cs``
+    and ``_ce``. Returns ``keys, *left_id, start, stop`` for every remaining piece.
 
     One bucketed left outer join pairs every interval with its cutters, and the pieces come
     from windows over each interval, so each input is read once.
     """
     keys, left_id = list(keys), list(left_id)
     ident = [*keys, *left_id, start, stop]
+    s, e = q(start), q(stop)
     lft = valid_intervals(left.select(*ident), start, stop).dropDuplicates(ident)
     cut_cols = [c for c in cutters.columns if c not in keys and c not in (start, stop)]
-    cut = valid_intervals(cutters.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                                         F.col(start).alias("_cs"), F.col(stop).alias("_ce"), *cut_cols),
-                          "_cs", "_ce")
+    cut = cutters.selectExpr(*[f"{q(k)} AS {q('_k_' + k)}" for k in keys], f"{s} AS _cs", f"{e} AS _ce",
+                             *[q(c) for c in cut_cols])
+    cut = valid_intervals(cut, "_cs", "_ce")
+    is_time = _is_time(lft, start)
     width = _width(lft, start, bucket)
     lb = _bucketed(lft, start, stop, width)
-    rb = _bucketed(cut, "_cs", "_ce", width).withColumnRenamed("_b", "_rb")
-    on = [F.col(k) == F.col(f"_k_{k}") for k in keys] + [
-        F.col("_b") == F.col("_rb"), F.col("_cs") <= F.col(stop), F.col(start) <= F.col("_ce")]
+    rb = _bucketed(cut, "_cs", "_ce", width, out="_rb")
+    on = [f"{q(k)} = {q('_k_' + k)}" for k in keys] + ["_b = _rb", f"_cs <= {e}", f"{s} <= _ce"]
+    cond = F.expr(" AND ".join(on))
     if condition is not None:
-        on.append(condition)
-    cond = on[0]
-    for c in on[1:]:
-        cond = cond & c
+        cond = cond & _condition(condition)
     j = lb.join(rb, cond, "left")
-    matched = F.col("_cs").isNotNull()
-    first_overlap = F.floor(F.greatest(_ordinal(lft, start), F.unix_micros(F.col("_cs").cast("timestamp"))
-                                       if _is_time(lft, start) else F.col("_cs").cast("long")) / F.lit(width))
-    own_bucket = F.floor(_ordinal(lft, start) / F.lit(width))
-    whole = Window.partitionBy(*ident)
-    j = j.withColumn("_nm", F.max(matched.cast("int")).over(whole)) \
-        .filter((matched & (F.col("_b") == first_overlap)) | ((F.col("_nm") == 0) & (F.col("_b") == own_bucket)))
-    w = whole.orderBy("_cs", "_ce")
-    scanned = j.withColumns({
-        "_p": F.greatest(F.col(start), F.max("_ce").over(w.rowsBetween(Window.unboundedPreceding, -1))),
-        "_last": F.max("_ce").over(whole),
-        "_rn": F.row_number().over(w),
-    })
-    untouched = F.when(F.col("_nm") == 0, F.struct(F.col(start).alias("s"), F.col(stop).alias("e")))
-    gap_piece = F.when(matched & (F.col("_p") < F.col("_cs")), F.struct(F.col("_p").alias("s"), F.col("_cs").alias("e")))
-    tail_piece = F.when(matched & (F.col("_rn") == 1) & (F.col("_last") < F.col(stop)),
-                        F.struct(F.col("_last").alias("s"), F.col(stop).alias("e")))
-    return (
-        scanned.select(*keys, *left_id, F.explode(F.array(untouched, gap_piece, tail_piece)).alias("_piece"))
-        .filter(F.col("_piece").isNotNull())
-        .select(*keys, *left_id, F.col("_piece.s").alias(start), F.col("_piece.e").alias(stop))
+    ordinal_s = _ordinal_sql(is_time, start)
+    ordinal_cs = _ordinal_sql(is_time, "_cs")
+    ident_sql = ", ".join(q(c) for c in ident)
+    whole = f"OVER (PARTITION BY {ident_sql})"
+    ordered = f"PARTITION BY {ident_sql} ORDER BY _cs, _ce"
+    j = j.selectExpr("*", f"max(CAST(_cs IS NOT NULL AS INT)) {whole} AS _nm").filter(
+        f"(_cs IS NOT NULL AND _b = floor(greatest({ordinal_s}, {ordinal_cs}) / {width})) "
+        f"OR (_nm = 0 AND _b = floor({ordinal_s} / {width}))")
+    scanned = j.selectExpr(
+        *[q(c) for c in ident], "_cs", "_nm",
+        f"greatest({s}, max(_ce) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS _p",
+        f"max(_ce) {whole} AS _last",
+        f"row_number() OVER ({ordered}) AS _rn",
+    )
+    pieces = (
+        f"explode(array("
+        f"CASE WHEN _nm = 0 THEN named_struct('s', {s}, 'e', {e}) END, "
+        f"CASE WHEN _cs IS NOT NULL AND _p < _cs THEN named_struct('s', _p, 'e', _cs) END, "
+        f"CASE WHEN _cs IS NOT NULL AND _rn = 1 AND _last < {e} THEN named_struct('s', _last, 'e', {e}) END"
+        f")) AS _piece"
     )
+    out_keys = [q(c) for c in [*keys, *left_id]]
+    return scanned.selectExpr(*out_keys, pieces).filter("_piece IS NOT NULL") \
+        .selectExpr(*out_keys, f"_piece.s AS {s}", f"_piece.e AS {e}")
 
 
 def touching_islands(islands: DataFrame, probes: DataFrame, keys: Sequence[str], start: str = "start",
@@ -226,7 +246,7 @@ def touching_islands(islands: DataFrame, probes: DataFrame, keys: Sequence[str],
     """Distinct islands that overlap or touch at least one probe interval, returned whole."""
     keys = list(keys)
     isl = islands.select(*keys, start, stop)
-    prb = probes.select(*keys, F.col(start).alias("_ps"), F.col(stop).alias("_pe"))
+    prb = probes.selectExpr(*[q(k) for k in keys], f"{q(start)} AS _ps", f"{q(stop)} AS _pe")
     return overlap_pairs(isl, prb, keys, (start, stop), ("_ps", "_pe"), bucket=bucket) \
         .select(*keys, start, stop).distinct()
 

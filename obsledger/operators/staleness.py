@@ -108,7 +108,7 @@ def stale_pieces(actions: DataFrame, analyzers: DataFrame, order: str = "log",
     run_spans = iv.explode_spans(runs.select("analyzer_id", F.col(bound).alias("_bound"), "timespans"),
                                  "timespans", ["analyzer_id", "_bound"])
     return iv.subtract_intervals(in_spans, run_spans, ["analyzer_id"], ["action_id"],
-                                 condition=F.col("_bound") >= F.col("action_id"))
+                                 condition="_bound >= action_id")
 
 
 def stale_timespans(actions: DataFrame, analyzers: DataFrame, order: str = "log") -> DataFrame:
@@ -299,6 +299,6 @@ def late_uploads(actions: DataFrame, analyzers: DataFrame) -> DataFrame:
                                                             "timespans"),
         "timespans", ["analyzer_id", "_rid"], "_rs", "_re")
     pairs = iv.overlap_pairs(ua, runs, ["analyzer_id"], ("_us", "_ue"), ("_rs", "_re"),
-                             condition=F.col("_rid") < F.col("_uid"))
+                             condition="_rid < _uid")
     return pairs.groupBy("upload_id", "analyzer_id").agg(
         F.countDistinct("_rid").alias("n_runs"), F.max("_rid").alias("last_run_id"))
