@@ -11,19 +11,16 @@ Every function works for all analyzers at once and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsledger.operators import intervals as iv
 
-def _empty() -> Column:
-    return F.array().cast("array<string>")
-
-
-def _tags(df: DataFrame, id_cols, formats: str, types: str) -> DataFrame:
-    fmt = df.select(*id_cols, F.lit("f").alias("kind"), F.explode(formats).alias("tag"))
-    typ = df.select(*id_cols, F.lit("t").alias("kind"), F.explode(types).alias("tag"))
-    return fmt.unionByName(typ).filter(F.col("tag").isNotNull())
+def _tags(df: DataFrame, id_cols: list[str], formats: str, types: str) -> DataFrame:
+    ids = [iv.q(c) for c in id_cols]
+    fmt = df.selectExpr(*ids, "'f' AS kind", f"explode({iv.q(formats)}) AS tag")
+    typ = df.selectExpr(*ids, "'t' AS kind", f"explode({iv.q(types)}) AS tag")
+    return fmt.unionByName(typ).filter("tag IS NOT NULL")
 
 
 def input_actions(actions: DataFrame, analyzers: DataFrame, exclude_own_runs: bool = False) -> DataFrame:
@@ -36,27 +33,24 @@ def input_actions(actions: DataFrame, analyzers: DataFrame, exclude_own_runs: bo
     columns with the analyzer's ``analyzer_id`` (the action's own analyzer, if any, is
     ``run_analyzer_id``).
     """
-    an = analyzers.select(
-        F.col("analyzer_id").alias("_an"),
-        F.coalesce("input_formats", _empty()).alias("_in_f"),
-        F.coalesce("input_types", _empty()).alias("_in_t"),
-    )
+    empty = "CAST(array() AS ARRAY<STRING>)"
+    an = analyzers.selectExpr("analyzer_id AS _an", f"coalesce(input_formats, {empty}) AS _in_f",
+                              f"coalesce(input_types, {empty}) AS _in_t")
     an_tags = _tags(an, ["_an", "_in_f", "_in_t"], "_in_f", "_in_t")
     act = actions.withColumnRenamed("analyzer_id", "run_analyzer_id")
+    cols = act.columns
     act_tags = _tags(
-        act.withColumns({"_out_f": F.coalesce("output_formats", _empty()),
-                         "_out_t": F.coalesce("output_types", _empty())}),
-        [*act.columns, "_out_f", "_out_t"], "_out_f", "_out_t",
+        act.selectExpr("*", f"coalesce(output_formats, {empty}) AS _out_f",
+                       f"coalesce(output_types, {empty}) AS _out_t"),
+        [*cols, "_out_f", "_out_t"], "_out_f", "_out_t",
     )
     j = act_tags.join(an_tags, ["kind", "tag"])
-    common_f = F.array_intersect("_out_f", "_in_f")
-    common_t = F.array_intersect("_out_t", "_in_t")
-    first = F.when(F.col("kind") == "f", F.col("tag") == F.array_min(common_f)).otherwise(
-        (F.size(common_f) == 0) & (F.col("tag") == F.array_min(common_t)))
-    out = j.filter(first)
+    out = j.filter("CASE WHEN kind = 'f' THEN tag = array_min(array_intersect(_out_f, _in_f)) "
+                   "ELSE size(array_intersect(_out_f, _in_f)) = 0 "
+                   "AND tag = array_min(array_intersect(_out_t, _in_t)) END")
     if exclude_own_runs:
-        out = out.filter(~((F.col("action") == "analyze") & F.col("run_analyzer_id").eqNullSafe(F.col("_an"))))
-    return out.select(F.col("_an").alias("analyzer_id"), *act.columns)
+        out = out.filter("NOT (action = 'analyze' AND run_analyzer_id <=> _an)")
+    return out.selectExpr("_an AS analyzer_id", *[iv.q(c) for c in cols])
 
 
 def current_code_runs(actions: DataFrame, analyzers: DataFrame) -> DataFrame:
@@ -66,14 +60,12 @@ def current_code_runs(actions: DataFrame, analyzers: DataFrame) -> DataFrame:
     restore runs from before the change. Computed with an aggregate (the newest other-code
     run per analyzer) and a join, which combines map-side and never sorts a whole timeline.
     """
-    cur = analyzers.select("analyzer_id", F.col("code_url").alias("_cur_url"),
-                           F.col("code_version").alias("_cur_ver"))
-    runs = actions.filter(F.col("action") == "analyze").join(cur, "analyzer_id")
-    same = F.col("code_url").eqNullSafe(F.col("_cur_url")) & F.col("code_version").eqNullSafe(F.col("_cur_ver"))
-    runs = runs.withColumn("_same", same)
-    cutoff = runs.filter(~F.col("_same")).groupBy("analyzer_id").agg(F.max("action_id").alias("_cutoff"))
-    kept = runs.filter(F.col("_same")).join(cutoff, "analyzer_id", "left") \
-        .filter(F.col("_cutoff").isNull() | (F.col("action_id") > F.col("_cutoff")))
+    cur = analyzers.selectExpr("analyzer_id", "code_url AS _cur_url", "code_version AS _cur_ver")
+    runs = actions.filter("action = 'analyze'").join(cur, "analyzer_id") \
+        .selectExpr("*", "code_url <=> _cur_url AND code_version <=> _cur_ver AS _same")
+    cutoff = runs.filter("NOT _same").groupBy("analyzer_id").agg(F.expr("max(action_id)").alias("_cutoff"))
+    kept = runs.filter("_same").join(cutoff, "analyzer_id", "left") \
+        .filter("_cutoff IS NULL OR action_id > _cutoff")
     return kept.drop("_cur_url", "_cur_ver", "_same", "_cutoff")
 
 
@@ -99,13 +91,13 @@ def stale_pieces(actions: DataFrame, analyzers: DataFrame, order: str = "log",
     not cut by that run. The pieces are not merged yet. ``inputs`` may pass the analyzers'
     input actions when the caller has them already.
     """
-    timed = analyzers.filter(~F.coalesce(F.col("direct"), F.lit(False)))
+    timed = analyzers.filter("NOT coalesce(direct, false)")
     if inputs is None:
         inputs = input_actions(actions, timed, exclude_own_runs=(order == "snapshot"))
     in_spans = iv.explode_spans(inputs, "timespans", ["analyzer_id", "action_id"])
     runs = current_code_runs(actions, timed)
     bound = "action_id" if order == "log" else "max_action_id"
-    run_spans = iv.explode_spans(runs.select("analyzer_id", F.col(bound).alias("_bound"), "timespans"),
+    run_spans = iv.explode_spans(runs.selectExpr("analyzer_id", f"{bound} AS _bound", "timespans"),
                                  "timespans", ["analyzer_id", "_bound"])
     return iv.subtract_intervals(in_spans, run_spans, ["analyzer_id"], ["action_id"],
                                  condition="_bound >= action_id")
