@@ -186,6 +186,18 @@ class Ledger:
         """Runs whose commit reached the log: ``run_id, action_id``."""
         return self.state("committed_runs").join(self.committed_ids(), "action_id", "left_semi")
 
+    def snapshot(self, out_root: str) -> None:
+        """Write the store as it is now as plain tables below ``out_root``.
+
+        The log gets every appended batch, observations get committed rows and their
+        complete histories, and the other tables are copied. The snapshot can serve as the
+        base of a new ledger with an empty state folder, which keeps the history join of
+        ``observations()`` small after many commits. Readers of the old ledger are not
+        affected; nothing below the base or state roots is changed.
+        """
+        for name, df in self.tables().items():
+            df.write.mode("errorifexists").parquet(f"{out_root.rstrip('/')}/{name}.parquet")
+
     def upload_validity(self) -> DataFrame:
         """Current validity flag of every upload recorded by admission or marking."""
         logged = self.actions().select("action_id")
