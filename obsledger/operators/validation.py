@@ -36,55 +36,46 @@ SOURCES_NOT_DICT = "sources field is not a dict"
 ERROR_CAP = 100
 
 
-def _kind(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+def _kind(path: str) -> str:
+    """SQL text for the variant type of a field of the parsed document ``_v``."""
+    return f"schema_of_variant(try_variant_get(_v, '{path}', 'variant'))"
 
 
 def staged_docs(staged_rows: DataFrame) -> DataFrame:
     """One row per distinct (run_id, raw) with ``n_copies`` and the parsed parts."""
-    docs = staged_rows.groupBy("run_id", "raw").agg(F.count(F.lit(1)).alias("n_copies"))
-    v = F.try_parse_json("raw")
-    keys = F.json_object_keys("raw")
-    return docs.select(
-        "run_id", "raw", "n_copies",
-        F.get_json_object("raw", "$._id").alias("doc_id"),
-        keys.alias("keys"),
-        v.alias("_v"),
-    ).select(
+    docs = staged_rows.groupBy("run_id", "raw").agg(F.expr("count(1)").alias("n_copies"))
+    required = ", ".join(f"'{k}'" for k in REQUIRED_FIELDS)
+    return docs.selectExpr(
+        "run_id", "raw", "n_copies", "get_json_object(raw, '$._id') AS doc_id",
+        "json_object_keys(raw) AS keys", "try_parse_json(raw) AS _v",
+    ).selectExpr(
         "*",
-        (F.col("keys").isNotNull() & (F.array_sort("keys") == F.array(*[F.lit(k) for k in REQUIRED_FIELDS])))
-        .alias("fields_ok"),
-        _kind(F.col("_v"), "$.time").alias("_time_kind"),
-        _kind(F.col("_v"), "$.conditions").alias("_cond_kind"),
-        _kind(F.col("_v"), "$.path").alias("_path_kind"),
-        _kind(F.col("_v"), "$.sources").alias("_src_kind"),
+        f"keys IS NOT NULL AND array_sort(keys) = array({required}) AS fields_ok",
+        f"{_kind('$.time')} AS _time_kind",
+        f"{_kind('$.conditions')} AS _cond_kind",
+        f"{_kind('$.path')} AS _path_kind",
+        f"{_kind('$.sources')} AS _src_kind",
     )
 
 
-def _ts(text: Column) -> Column:
-    return F.try_to_timestamp(text)
-
-
 def parsed_docs(docs: DataFrame) -> DataFrame:
     """Typed parts of staged documents: times, conditions, path, value text and sources."""
-    v = F.col("_v")
-    is_range = F.col("_time_kind").startswith("OBJECT")
-    t_from = F.when(is_range, _ts(F.try_variant_get(v, "$.time.from", "string"))) \
-        .otherwise(F.when(F.col("_time_kind") == "STRING", _ts(F.try_variant_get(v, "$.time", "string"))))
-    t_to = F.when(is_range, _ts(F.try_variant_get(v, "$.time.to", "string")))
-    value = F.try_variant_get(v, "$.value", "variant")
-    return docs.withColumns({
-        "is_range": is_range,
-        "time_from": t_from,
-        "time_to": t_to,
-        "conditions": F.when(F.col("_cond_kind").startswith("ARRAY"),
-                             F.try_variant_get(v, "$.conditions", "array<string>")),
-        "path": F.when(F.col("_path_kind").startswith("ARRAY"), F.try_variant_get(v, "$.path", "array<string>")),
-        "value": F.when(F.schema_of_variant(value) != "VOID", F.to_json(value)),
-        "upl": F.try_variant_get(v, "$.sources.upl", "array<bigint>"),
-        "obs": F.try_variant_get(v, "$.sources.obs", "array<string>"),
-        "time_text": F.get_json_object("raw", "$.time"),
-    })
+    is_range = "startswith(_time_kind, 'OBJECT')"
+    return docs.selectExpr(
+        "*",
+        f"{is_range} AS is_range",
+        f"CASE WHEN {is_range} THEN try_to_timestamp(try_variant_get(_v, '$.time.from', 'string')) "
+        "WHEN _time_kind = 'STRING' THEN try_to_timestamp(try_variant_get(_v, '$.time', 'string')) END AS time_from",
+        f"CASE WHEN {is_range} THEN try_to_timestamp(try_variant_get(_v, '$.time.to', 'string')) END AS time_to",
+        "CASE WHEN startswith(_cond_kind, 'ARRAY') "
+        "THEN try_variant_get(_v, '$.conditions', 'array<string>') END AS conditions",
+        "CASE WHEN startswith(_path_kind, 'ARRAY') THEN try_variant_get(_v, '$.path', 'array<string>') END AS path",
+        "CASE WHEN schema_of_variant(try_variant_get(_v, '$.value', 'variant')) <> 'VOID' "
+        "THEN to_json(try_variant_get(_v, '$.value', 'variant')) END AS value",
+        "try_variant_get(_v, '$.sources.upl', 'array<bigint>') AS upl",
+        "try_variant_get(_v, '$.sources.obs', 'array<string>') AS obs",
+        "get_json_object(raw, '$.time') AS time_text",
+    )
 
 
 def resolve_upload_actions(run_scopes: DataFrame, actions: DataFrame) -> DataFrame:
