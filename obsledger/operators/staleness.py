@@ -294,3 +294,21 @@ def late_uploads(actions: DataFrame, analyzers: DataFrame) -> DataFrame:
                              condition="_rid < _uid")
     return pairs.groupBy("upload_id", "analyzer_id").agg(
         F.countDistinct("_rid").alias("n_runs"), F.max("_rid").alias("last_run_id"))
+
+
+def analyzer_lag(actions: DataFrame, analyzers: DataFrame) -> DataFrame:
+    """How far each analyzer trails its inputs, in log positions and in data time.
+
+    ``behind_actions`` is the newest input's id minus the snapshot bound of the newest
+    current-code run (never negative); ``behind_time`` is the latest stop among input spans
+    minus the latest stop its current-code runs covered, null when either is missing.
+    """
+    marks = high_water_mark(actions, analyzers)
+    inputs = iv.explode_spans(input_actions(actions, analyzers), "timespans", ["analyzer_id"])
+    newest_input = inputs.groupBy("analyzer_id").agg(F.expr("max(stop)").alias("_in_stop"))
+    runs = iv.explode_spans(current_code_runs(actions, analyzers), "timespans", ["analyzer_id"])
+    covered = runs.groupBy("analyzer_id").agg(F.expr("max(stop)").alias("_run_stop"))
+    return marks.join(newest_input, "analyzer_id", "left").join(covered, "analyzer_id", "left").selectExpr(
+        "analyzer_id", "input_mark", "run_mark",
+        "greatest(input_mark - run_mark, 0) AS behind_actions",
+        "CAST(unix_micros(_in_stop) - unix_micros(_run_stop) AS DOUBLE) / 1e6 AS behind_time_s")

@@ -181,3 +181,9 @@ def skipped_validity_requests(spark: SparkSession, root: str) -> DataFrame:
 
     t = _t(spark, root)
     return ingest.skipped_requests(t.validity_requests, t.actions).select("request_id", "upload_id", "valid", "reason")
+
+
+def analyzer_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How far each analyzer trails its inputs, in log positions and in seconds of data."""
+    t = _t(spark, root)
+    return st.analyzer_lag(t.actions, t.analyzers)
