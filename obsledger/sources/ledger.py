@@ -11,6 +11,7 @@ shared by the cluster, holds everything the writing jobs add:
 ``observation_versions/`` ``(obs_id, valid)`` history entries, partitioned by ``action_id``
 ``quarantine/``           failing staged rows with their reason, partitioned by ``run_id``
 ``staging/``              typed staged rows, partitioned by ``run_id``
+``version_log/``          every validity change of the store, one row each, by ``action_id``
 ========================  =====================================================================
 
 Commits write their data partitions first and their log entry last. Readers keep only
@@ -73,6 +74,9 @@ STATE_SCHEMAS = {
         T.StructField("added", T.LongType()), T.StructField("kept", T.LongType()),
         T.StructField("retired", T.LongType()), T.StructField("revived", T.LongType()),
         T.StructField("dormant", T.LongType()), T.StructField("round", T.IntegerType())]),
+    "version_log": T.StructType([
+        T.StructField("obs_id", T.StringType()), T.StructField("valid", T.BooleanType()),
+        T.StructField("step", T.IntegerType()), T.StructField("action_id", T.LongType())]),
     "committed_runs": T.StructType([T.StructField("run_id", T.LongType()), T.StructField("action_id", T.LongType())]),
     "staging": T.StructType([
         T.StructField("doc_id", T.StringType()), T.StructField("analyzer_id", T.StringType()),
