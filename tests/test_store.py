@@ -51,3 +51,33 @@ def test_history_views_follow_the_newest_entry(spark):
     assert as_of == {"a": 7}
     steps = sorted((r.obs_id, r.step, r.action_id) for r in store.observation_versions(df).collect())
     assert steps == [("a", 1, 5), ("a", 2, 7), ("a", 3, 9), ("b", 1, 6), ("b", 2, 8)]
+
+
+def test_duplicates_match_a_brute_force_grouping(spark):
+    import json
+
+    def canon(text):
+        parsed = None if text is None else json.loads(text, parse_int=float)
+        return None if parsed is None else json.dumps(parsed, sort_keys=True)
+
+    values = ['{"a": 1, "b": [1, 2.0]}', '{"b":[1.0,2],"a":1.0}', '{"a": 2}', None, '"x"', "null", '{"a": 1e0, "b": [1, 2]}']
+    rows = [obs(f"o{i}", [i % 2], value=v, history=((5, i % 3 != 0),)) for i, v in enumerate(values * 2)]
+    df = spark.createDataFrame(rows, SCHEMAS["observations"])
+    groups = {}
+    for r in rows:
+        key = (r[1], tuple(r[2]), canon(r[7]), tuple(r[8]["upl"]))
+        groups.setdefault(key, []).append((r[0], r[9][0]["valid"]))
+    expect = sorted((sorted(o for o, _ in g), sum(v for _, v in g)) for g in groups.values() if len(g) > 1)
+    got = sorted((list(r.obs_ids), r.n_current) for r in store.duplicate_observations(df).collect())
+    assert got == expect
+
+
+def test_commit_counts_agree_with_paired_outcomes(spark, data_dir):
+    from obsledger.operators import merge
+    from obsledger.sources.tables import Tables
+    t = Tables(spark, str(data_dir / "sf0.01"))
+    counts = {r.run_id: tuple(r[o] for o in merge.OUTCOMES)
+              for r in merge.commit_stats(t.run_scopes, t.staged_rows, t.observations, t.actions).collect()}
+    paired = merge.outcome_counts(merge.pair_outcomes(t.run_scopes, t.staged_rows, t.observations, t.actions))
+    pairs = {r.run_id: tuple(r[o] for o in merge.OUTCOMES) for r in paired.collect()}
+    assert {k: v for k, v in counts.items() if any(v)} == pairs
