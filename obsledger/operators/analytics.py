@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from obsledger.operators import intervals as iv
 from obsledger.operators import staleness as st
-from obsledger.operators.ingest import admitted_ids
 from obsledger.operators.store import current
 from obsledger.sources.uploads import extra_field
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from obsledger.operators import merge, store, validation as val
+from obsledger.operators import merge, store
 from obsledger.plans._common import tables
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from obsledger.operators import intervals as iv
 from obsledger.operators import staleness as st
-from obsledger.operators.ingest import admitted_ids
 
 
 def _run_formats(runs: DataFrame, analyzers: DataFrame) -> DataFrame:

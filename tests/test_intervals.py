@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
-
 from obsledger.operators import intervals as iv
 
 SCHEMA = "case_id string, start bigint, stop bigint"
