@@ -64,6 +64,9 @@ STATE_SCHEMAS = {
         T.StructField("upload_id", T.StringType()), T.StructField("action", T.StringType()),
         T.StructField("start_time", T.TimestampType()), T.StructField("stop_time", T.TimestampType()),
         T.StructField("format", T.StringType())]),
+    "stale_pieces": T.StructType([
+        T.StructField("action_id", T.LongType()), T.StructField("start", T.TimestampType()),
+        T.StructField("stop", T.TimestampType()), T.StructField("analyzer_id", T.StringType())]),
     "stale_timespans": T.StructType([
         T.StructField("start", T.TimestampType()), T.StructField("stop", T.TimestampType()),
         T.StructField("analyzer_id", T.StringType())]),
