@@ -60,3 +60,11 @@ def downstream_analyzers(spark: SparkSession, root: str) -> DataFrame:
     """Every analyzer depending on each upload format, with the shortest chain length."""
     t = tables(spark, root)
     return analytics.downstream_analyzers(t.analyzers)
+
+
+def payload_line_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload format, how many payload lines are readable probe records."""
+    from obsledger.operators.analyzers import payload_line_quality as quality
+
+    t = tables(spark, root)
+    return quality(t.payloads, t.uploads)

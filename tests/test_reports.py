@@ -69,3 +69,18 @@ def test_ecn_summary_counts_each_condition(spark):
     got = {r.target: (r.n_works, r.n_broken, r.n_offline, r.n_sources, r.works_share)
            for r in analytics.ecn_target_summary(frame(spark, rows)).collect()}
     assert got == {"198.51.100.7": (3, 1, 1, 2, 0.75), "203.0.113.1": (0, 0, 1, 1, None)}
+
+
+def test_payload_line_quality_counts_readable_records(spark):
+    # Made-up payloads: two good records, a record without a flag, a blank line and garbage.
+    good = b'{"time": "2026-03-05T10:00:00", "sip": "192.0.2.1", "dip": "198.51.100.7", "port": 443, "ok": true}'
+    content = good + b"\n" + good + b'\n{"time": "2026-03-05T10:01:00", "sip": "a", "dip": "b"}\n\n\xff garbage'
+    uploads = spark.createDataFrame(
+        [("u1", "/raw/u1.json", None, "u1.json", True, H, "f", H, H, None),
+         ("u2", "/raw/c.seq", "e1", None, True, H, "g", H, H, None)], SCHEMAS["uploads"])
+    payloads = spark.createDataFrame([("/raw/u1.json", None, bytearray(content)), ("/raw/c.seq", "e1", bytearray(b"x,y\n"))],
+                                     SCHEMAS["payloads"])
+    from obsledger.operators.analyzers import payload_line_quality
+    got = {r.format: (r.n_uploads, r.n_lines, r.n_readable, r.n_unreadable)
+           for r in payload_line_quality(payloads, uploads).collect()}
+    assert got == {"f": (1, 4, 2, 2), "g": (1, 1, 0, 1)}
