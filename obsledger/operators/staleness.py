@@ -178,17 +178,21 @@ def upload_state_as_of(actions: DataFrame, bound_col: str, scoped: DataFrame) ->
         .withColumn("valid_at_bound", F.col("_last") != "marked_invalid").drop("_last")
 
 
-def pending_uploads(actions: DataFrame, analyzers: DataFrame, require_no_types: bool = True) -> DataFrame:
+def pending_uploads(actions: DataFrame, analyzers: DataFrame, require_no_types: bool = True,
+                    inputs: DataFrame | None = None) -> DataFrame:
     """Uploads whose newest change no current-code run of an upload-scoped analyzer has seen.
 
     An upload is pending unless some kept run lists it with ``max_action_id`` at least the
     upload's newest input action id. Uploads marked invalid are pending too, since their
-    output must be withdrawn. A theta anti-join on (analyzer, upload).
+    output must be withdrawn. A theta anti-join on (analyzer, upload). ``inputs`` may pass
+    input actions the caller has already found for a superset of the analyzers.
     """
     direct = analyzers.filter(F.coalesce(F.col("direct"), F.lit(False)))
     if require_no_types:
         direct = direct.filter(F.coalesce(F.size("input_types"), F.lit(0)) <= 0)
-    inputs = input_actions(actions, direct).filter(F.try_element_at("upload_ids", F.lit(1)).isNotNull())
+    inputs = input_actions(actions, direct) if inputs is None else \
+        inputs.join(direct.select("analyzer_id"), "analyzer_id", "left_semi")
+    inputs = inputs.filter(F.try_element_at("upload_ids", F.lit(1)).isNotNull())
     last = inputs.groupBy("analyzer_id", F.try_element_at("upload_ids", F.lit(1)).alias("upload_id")) \
         .agg(F.max("action_id").alias("last_action_id"))
     runs = current_code_runs(actions, direct).select(
@@ -197,9 +201,10 @@ def pending_uploads(actions: DataFrame, analyzers: DataFrame, require_no_types:
                      & (runs._seen >= last.last_action_id), "left_anti")
 
 
-def high_water_mark(actions: DataFrame, analyzers: DataFrame) -> DataFrame:
+def high_water_mark(actions: DataFrame, analyzers: DataFrame, inputs: DataFrame | None = None) -> DataFrame:
     """Per analyzer: newest input id, newest current-code run's snapshot bound, and the greater."""
-    inp = input_actions(actions, analyzers).groupBy("analyzer_id").agg(F.max("action_id").alias("input_mark"))
+    inputs = input_actions(actions, analyzers) if inputs is None else inputs
+    inp = inputs.groupBy("analyzer_id").agg(F.max("action_id").alias("input_mark"))
     run = current_code_runs(actions, analyzers).groupBy("analyzer_id").agg(
         F.max_by("max_action_id", "action_id").alias("run_mark"))
     out = analyzers.select("analyzer_id").join(inp, "analyzer_id", "left").join(run, "analyzer_id", "left")
@@ -211,11 +216,18 @@ def high_water_mark(actions: DataFrame, analyzers: DataFrame) -> DataFrame:
 
 
 def analyzer_backlog(actions: DataFrame, analyzers: DataFrame) -> DataFrame:
-    """One row per analyzer: stale range count or pending upload count, mark and has_work."""
-    ranges = stale_timespans(actions, analyzers).groupBy("analyzer_id").agg(F.count(F.lit(1)).alias("_r"))
-    pend = pending_uploads(actions, analyzers, require_no_types=False) \
+    """One row per analyzer: stale range count or pending upload count, mark and has_work.
+
+    The analyzers' input actions are found once and shared by the three parts.
+    """
+    inputs = input_actions(actions, analyzers)
+    timed = analyzers.filter("NOT coalesce(direct, false)")
+    timed_inputs = inputs.join(timed.select("analyzer_id"), "analyzer_id", "left_semi")
+    ranges = iv.coalesce_intervals(stale_pieces(actions, timed, inputs=timed_inputs), ["analyzer_id"]) \
+        .groupBy("analyzer_id").agg(F.count(F.lit(1)).alias("_r"))
+    pend = pending_uploads(actions, analyzers, require_no_types=False, inputs=inputs) \
         .groupBy("analyzer_id").agg(F.count(F.lit(1)).alias("_p"))
-    mark = high_water_mark(actions, analyzers).select("analyzer_id", F.col("mark").alias("high_water_mark"))
+    mark = high_water_mark(actions, analyzers, inputs).select("analyzer_id", F.col("mark").alias("high_water_mark"))
     base = analyzers.select("analyzer_id", F.coalesce("direct", F.lit(False)).alias("_direct"))
     out = base.join(ranges, "analyzer_id", "left").join(pend, "analyzer_id", "left").join(mark, "analyzer_id", "left")
     stale_ranges = F.when(~F.col("_direct"), F.coalesce("_r", F.lit(0))).cast("long")
