@@ -33,48 +33,55 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
     stops = np.full(n, n)
     stops[lms[:-1]] = lms[1:] + 1
     hashes, stop = RollingHash(s)(order, stops[order]), stops[order] - order
-    names = np.zeros(n, np.int64)
+    names = np.zeros(n, np.int32)
     names[order] = np.cumsum(np.append(False, (hashes[1:] != hashes[:-1]) | (stop[1:] != stop[:-1])))
     if names[order[-1]] + 1 < len(lms):
         order = lms[suffix_array(names[lms])]
     return _induce(s, small, order, ends)
 
 
-def _ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order of ``values``, and each one's number among its equals, in that order."""
-    order = np.argsort(values, kind="stable")
-    values = values[order]
-    first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-    return order, np.arange(len(values)) - np.repeat(first, np.diff(np.append(first, len(values))))
+def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order of ``values``, its distinct values, how often each occurs, and each
+    element's number among its equals."""
+    low = values.min()
+    narrow = values - low
+    if narrow.max() < 1 << 16:
+        narrow = narrow.astype(np.uint16)  # numpy sorts these by radix
+    order = narrow.argsort(kind="stable")
+    narrow = narrow[order]
+    first = np.concatenate([[0], np.flatnonzero(narrow[1:] != narrow[:-1]) + 1])
+    count = np.diff(first, append=len(values))
+    return order, values[order[first]], count, np.arange(len(values)) - first.repeat(count)
+
+
+def _place(out: np.ndarray, suffixes: np.ndarray, first_values: np.ndarray, free: np.ndarray, step: int) -> None:
+    """Put suffixes at the free places of their first values, upwards or downwards."""
+    order, values, count, rank = _grouped(first_values)
+    out[free[values].repeat(count) + step * rank] = suffixes[order]
+    free[values] += step * count
 
 
 def _induce(s: np.ndarray, small: np.ndarray, lms: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All suffixes in order, given the LMS suffixes in order."""
     n = len(s)
-    out = np.full(n, -1)
-    order, rank = _ranks(s[lms][::-1])
-    placed = lms[::-1][order]
-    out[ends[s[placed]] - 1 - rank] = placed
+    out = np.full(n, -1, np.int32)
+    _place(out, lms[::-1], s[lms[::-1]], ends - 1, -1)
 
-    free = np.append(0, ends[:-1])  # the next free place for an L suffix of each first value
+    free = np.concatenate([[0], ends[:-1]])  # the next free place for an L suffix of each first value
     at, length = 0, 256
     while at < n:
         chunk = out[at:at + length]
-        where = np.flatnonzero(chunk > 0)
+        stop = at + len(chunk)
+        where = (chunk > 0).nonzero()[0]
         before = chunk[where] - 1
-        large = ~small[before]
-        where, before = where[large], before[large]
-        stop = min(n, at + len(chunk))
-        if len(where):
-            stop = min(stop, int(free[s[before]].min()))
-            before = before[where < stop - at]
-            if len(before):
-                order, rank = _ranks(s[before])
-                before = before[order]
-                first = s[before]
-                out[free[first] + rank] = before
-                last = np.append(first[1:] != first[:-1], True)
-                free[first[last]] += rank[last] + 1
+        large = (~small[before]).nonzero()[0]
+        if len(large):
+            before = before[large]
+            first = s[before]
+            stop = min(stop, int(free[first].min()))
+            inside = int(where[large].searchsorted(stop - at))
+            if inside:
+                _place(out, before[:inside], first[:inside], free, 1)
         length = min(max(256, 2 * (stop - at)), 1 << 17)
         at = stop
 
@@ -82,23 +89,18 @@ def _induce(s: np.ndarray, small: np.ndarray, lms: np.ndarray, ends: np.ndarray)
     free = ends - 1
     at, length = n, 256
     while at > 0:
-        low = max(0, at - length)
-        chunk = out[low:at][::-1]
-        where = np.flatnonzero(chunk > 0)
+        stop = max(0, at - length)
+        chunk = out[stop:at][::-1]
+        where = (chunk > 0).nonzero()[0]
         before = chunk[where] - 1
-        less = small[before]
-        where, before = where[less], before[less]
-        stop = low
-        if len(where):
-            stop = max(stop, int(free[s[before]].max()) + 1)
-            before = before[where < at - stop]
-            if len(before):
-                order, rank = _ranks(s[before])
-                before = before[order]
-                first = s[before]
-                out[free[first] - rank] = before
-                last = np.append(first[1:] != first[:-1], True)
-                free[first[last]] -= rank[last] + 1
+        less = small[before].nonzero()[0]
+        if len(less):
+            before = before[less]
+            first = s[before]
+            stop = max(stop, int(free[first].max()) + 1)
+            inside = int(where[less].searchsorted(at - stop))
+            if inside:
+                _place(out, before[:inside], first[:inside], free, -1)
         length = min(max(256, 2 * (at - stop)), 1 << 17)
         at = stop
     return out
