@@ -6,8 +6,10 @@ the stretch inside it with the least hash, so equal windows have equal anchors.
 occur once are dropped. The text around the others is gathered by anchor, its suffixes are
 sorted by induction, and common prefixes between neighbours show which windows recur.
 
-Of equal surroundings of an anchor only two are sorted; the others share their outcome. So a
-passage copied a million times costs little more than one copied twice.
+Equal surroundings of an anchor are sorted once, with their number as a weight, and share the
+outcome. So a passage copied a million times costs no more than one copied twice. Where an
+anchor has no other surroundings, they can be sorted in any shard, so neighbouring ones stay
+in one stretch of text.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +30,11 @@ from obsledger.llm.text import RollingHash, row_identity, text_blocks, text_byte
 ANCHOR = 128
 #: Text bytes that are sorted together, about.
 SHARD_BYTES = 1 << 20
+#: Windows that one stretch of text holds at most, but for those of a single anchor.
+STRETCH_WINDOWS = 1 << 14
 
 ANCHORS = "_id string, _hash long, anchor long, around long, first int, windows int"
+STRETCHES = "shard_key long, weight int, pieces array<struct<anchor: long, around: long, windows: int>>, bytes binary"
 
 
 def find_anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -79,6 +85,22 @@ def repeated_windows(parts: list[bytes], windows: np.ndarray, weights: np.ndarra
     return np.bincount(found, weights=np.repeat(weights, windows))[found] > 1
 
 
+def stretches(wanted: list[dict]) -> Iterator[list[dict]]:
+    """Surroundings in one text, those joined that are the only ones of their anchors and follow each other."""
+    held, end, size = [], -1, 0
+    for w in sorted(wanted, key=lambda w: w["first"]):
+        if held and w["alone"] and held[-1]["alone"] and w["first"] == end and size + w["windows"] <= STRETCH_WINDOWS:
+            held.append(w)
+            size += w["windows"]
+        else:
+            if held:
+                yield held
+            held, size = [w], w["windows"]
+        end = w["first"] + w["windows"]
+    if held:
+        yield held
+
+
 def runs(marks: np.ndarray) -> np.ndarray:
     """First and last places of the runs of true values."""
     edges = np.flatnonzero(np.diff(np.concatenate([[0], marks.astype(np.int8), [0]])))
@@ -107,20 +129,26 @@ def cut_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
             data, starts = text_bytes(block.column("text"))
-            out = [(w["anchor"], w["around"], w["windows"], w["weight"],
-                    data[at + w["first"]:at + w["first"] + w["windows"] + length - 1].tobytes())
-                   for at, wanted in zip(starts.tolist(), block.column("wanted").to_pylist()) for w in wanted]
-            kinds = {"anchor": pa.int64(), "around": pa.int64(), "windows": pa.int32(), "weight": pa.int32(), "bytes": pa.binary()}
-            yield pa.RecordBatch.from_arrays([pa.array([o[n] for o in out], kind) for n, kind in enumerate(kinds.values())],
-                                             names=list(kinds))
-
-    def sort_shard(shard: pd.DataFrame) -> pd.DataFrame:
-        windows = shard["windows"].to_numpy(np.int64)
-        found = repeated_windows([*shard["bytes"]], windows, shard["weight"].to_numpy(), length)
-        out = [(anchor, around, int(a), int(b))
-               for anchor, around, marks in zip(shard["anchor"], shard["around"], np.split(found, np.cumsum(windows)[:-1]))
-               for a, b in runs(marks)]
-        return pd.DataFrame(out, columns=["anchor", "around", "a", "b"]).drop_duplicates()
+            out = []
+            for at, wanted in zip(starts.tolist(), block.column("wanted").to_pylist()):
+                for stretch in stretches(wanted):
+                    first, size = at + stretch[0]["first"], sum(w["windows"] for w in stretch)
+                    out.append({"shard_key": stretch[0]["anchor"], "weight": stretch[0]["weight"], "pieces": stretch,
+                                "bytes": data[first:first + size + length - 1].tobytes()})
+            piece = pa.struct([("anchor", pa.int64()), ("around", pa.int64()), ("windows", pa.int32())])
+            yield pa.RecordBatch.from_pylist(out, schema=pa.schema([
+                ("shard_key", pa.int64()), ("weight", pa.int32()), ("pieces", pa.list_(piece)), ("bytes", pa.binary())]))
+
+    def sort_shard(shard: pa.Table) -> pa.Table:
+        pieces = pc.list_flatten(shard["pieces"]).combine_chunks()
+        windows = pieces.field("windows").to_numpy().astype(np.int64)
+        ends = np.cumsum(pc.list_value_length(shard["pieces"]).to_numpy())
+        stretch = np.diff(np.cumsum(windows)[ends - 1], prepend=0)
+        found = repeated_windows(shard["bytes"].to_pylist(), stretch, shard["weight"].to_numpy(), length)
+        spans = [runs(marks) for marks in np.split(found, np.cumsum(windows)[:-1])]
+        rows = pa.array(np.repeat(np.arange(len(spans)), [*map(len, spans)]))
+        a, b = np.concatenate(spans).astype(np.int32).T
+        return pa.table({"anchor": pieces.field("anchor").take(rows), "around": pieces.field("around").take(rows), "a": a, "b": b})
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -142,18 +170,17 @@ def cut_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     found = texts.mapInArrow(anchors, ANCHORS)
     recurring = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     found = found.join(recurring, "anchor").checkpoint()
-    place = F.struct("_id", "_hash", "first", "windows")
-    kinds = found.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(place).alias("x"), F.max(place).alias("y"))
-    # Equal places in equal rows are one place of weight two.
-    sorted_places = kinds.withColumn("place", F.explode(F.array_distinct(F.array("x", "y")))) \
-        .withColumn("weight", F.when((F.col("x") == F.col("y")) & (F.col("n") > 1), 2).otherwise(1))
+    place = F.min(F.struct("_id", "_hash", "first", "windows")).alias("place")
+    weight = F.least(F.count("*"), F.lit(2)).cast("int").alias("weight")
+    kinds = found.groupBy("anchor", "around").agg(place, weight)
+    alone = kinds.groupBy("anchor").agg((F.count("*") == 1).alias("alone"))
+    sorted_places = kinds.join(alone, "anchor")
     wanted = sorted_places.groupBy("place._id", "place._hash").agg(F.collect_list(F.struct(
-        "anchor", "around", "place.first", "place.windows", "weight")).alias("wanted"))
-    parts = texts.join(wanted, ["_id", "_hash"]).mapInArrow(
-        surroundings, "anchor long, around long, windows int, weight int, bytes binary")
-    size = sorted_places.agg(F.sum(F.col("place.windows") + length)).first()[0] or 0
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(size // SHARD_BYTES + 1))
-    outcome = parts.groupBy(shard.alias("shard")).applyInPandas(sort_shard, "anchor long, around long, a int, b int")
+        "anchor", "around", "place.first", "place.windows", "weight", "alone")).alias("wanted"))
+    parts = texts.join(wanted, ["_id", "_hash"]).mapInArrow(surroundings, STRETCHES).checkpoint()
+    size = parts.agg(F.sum(F.length("bytes"))).first()[0] or 0
+    shard = F.pmod(F.xxhash64("shard_key"), F.lit(size // SHARD_BYTES + 1))
+    outcome = parts.groupBy(shard.alias("shard")).applyInArrow(sort_shard, "anchor long, around long, a int, b int")
     spans = found.join(outcome, ["anchor", "around"]).groupBy("_id", "_hash").agg(F.collect_set(F.struct(
         (F.col("first") + F.col("a")).alias("a"), (F.col("first") + F.col("b") + length).alias("b"))).alias("spans"))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), "text", *row_identity())

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 #: A word is a run of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Text bytes that a task works on at once; a longer text is still taken whole, alone.
-BLOCK_BYTES = 4 << 20
+#: Text bytes that a task works on at once, few enough for its arrays to stay in the processor's cache. A longer text
+#: is still taken whole, alone.
+BLOCK_BYTES = 1 << 18
 
 
 def row_identity() -> list[Column]:
@@ -71,7 +72,7 @@ class RollingHash:
     _bytes = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(22, len(data).bit_length())  # few sizes, so that the powers are kept
+        size = 1 << max(21, len(data).bit_length())  # few sizes, so that the powers are kept
         self._up, self._down = _powers(size)
         values = self._bytes[data] if data.dtype == np.uint8 else mixed(data.astype(np.uint64) + np.uint64(1))
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * self._up[:len(data)])])
