@@ -109,13 +109,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, share: fl
     asking = usable.filter("asks").select(F.col("vec_id").alias("query_id"), "v").join(distinct, "v")
     questions = asking.select("id", "v").distinct()
     query_blocks = max(1, -(-questions.count() // BLOCK_QUERIES))
+    enough = max(share * total, k + 1)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for n, (first, second) in enumerate(zip(*halves_to_centres(matrix(batch.column("v"))))):
                 cells = np.zeros((CENTROIDS, CENTROIDS), bool)
-                cells[tuple(np.array(visit_cells(first, second, sizes, share * total)).T)] = True
+                cells[tuple(np.array(visit_cells(first, second, sizes, enough)).T)] = True
                 out += [(n, i, block, cells[i].tobytes()) for i in np.flatnonzero(cells.any(axis=1)).tolist()
                         for block in range(blocks[i])]
             rows = pa.array([n for n, *_ in out], pa.int64())

@@ -56,8 +56,8 @@ def vote(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     blank = np.isin(data, np.frombuffer(b" \n\t", np.uint8))
     gaps = np.flatnonzero(blank)
     short = np.zeros(len(data), np.int64)
-    if len(gaps) > 1:
-        short[gaps[1:][(np.diff(gaps) > 1) & (np.diff(gaps) < 5)]] = 1
+    before = np.maximum(np.concatenate([[-1], gaps[:-1]])[:len(gaps)], starts[np.searchsorted(starts, gaps, "right") - 1] - 1)
+    short[gaps[(gaps - before > 1) & (gaps - before < 5)]] = 1
     brief = _sums(short, starts) / words
     packed = np.array([len(zlib.compress(data[a:b].tobytes(), 1)) for a, b in zip(starts, starts[1:])]) / size
 
@@ -100,10 +100,11 @@ def trigrams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """
     x = np.concatenate([data, np.zeros(2, np.uint8)]).astype(np.uint32)
     x = x[:-2] << 16 | x[1:-1] << 8 | x[2:]
-    again = np.zeros(len(x), np.uint32)
+    again = np.zeros(len(x), bool)
+    inside = np.minimum(np.arange(len(x)) - np.repeat(starts[:-1], np.diff(starts)), 255).astype(np.uint8)
     for distance in range(3, 25):
-        again[distance:] |= x[distance:] == x[:-distance]
-    hashed = ((x + (again << 24)) * np.uint32(2654435761)) >> np.uint32(32 - FEATURE_BITS)
+        again[distance:] |= (x[distance:] == x[:-distance]) & (inside[distance:] >= distance)
+    hashed = ((x + (again.astype(np.uint32) << 24)) * np.uint32(2654435761)) >> np.uint32(32 - FEATURE_BITS)
     counts = np.maximum(np.diff(starts) - 2, 0)
     offsets = np.concatenate([[0], np.cumsum(counts)])
     return hashed[np.repeat(starts[:-1] - offsets[:-1], counts) + np.arange(offsets[-1])], offsets
