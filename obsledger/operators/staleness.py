@@ -18,8 +18,8 @@ from obsledger.operators import intervals as iv
 
 def _tags(df: DataFrame, id_cols: list[str], formats: str, types: str) -> DataFrame:
     ids = [iv.q(c) for c in id_cols]
-    fmt = df.selectExpr(*ids, "'f' AS kind", f"explode({iv.q(formats)}) AS tag")
-    typ = df.selectExpr(*ids, "'t' AS kind", f"explode({iv.q(types)}) AS tag")
+    fmt = df.selectExpr(*ids, "'f' AS kind", f"explode(array_distinct({iv.q(formats)})) AS tag")
+    typ = df.selectExpr(*ids, "'t' AS kind", f"explode(array_distinct({iv.q(types)})) AS tag")
     return fmt.unionByName(typ).filter("tag IS NOT NULL")
 
 

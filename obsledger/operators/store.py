@@ -88,14 +88,14 @@ def retraction_impact(observations: DataFrame, actions: DataFrame) -> DataFrame:
     return obs.join(admits, "_upl").select("upload_id", "obs_id", "analyzer_id").distinct()
 
 
-def lineage_uploads(spark, observations: DataFrame, max_rounds: int = 64) -> DataFrame:
+def lineage_uploads(spark, observations: DataFrame) -> DataFrame:
     """Upload action ids each observation derives from, following ``sources.obs`` back.
 
     Observations with no existing parent keep their own ids and never change, so the
     iteration runs only over derived observations: the contribution of parents that are not
     derived is joined once, and each round joins the derived rows' parent links with the
-    previous round's derived state until no set and no depth changes (at most
-    ``max_rounds`` rounds, which also ends chains through cycles). Each round's state is
+    previous round's derived state until no set and no depth changes. Only parents whose own
+    depth is settled count for depth, so links in a cycle add none and every iteration ends. Each round's state is
     checkpointed to the session's checkpoint folder, so the lineage plan stays short and a
     lost executor recomputes one round only.
     """
@@ -118,22 +118,23 @@ def lineage_uploads(spark, observations: DataFrame, max_rounds: int = 64) -> Dat
         .select("obs_id", F.array_sort(F.array_distinct(F.concat("upl", F.coalesce("_lu", empty_ids)))).alias("_own"),
                 F.coalesce(F.col("_ld") + 1, F.lit(1)).alias("_d0")).checkpoint()
     inner = edges.join(derived.select(F.col("obs_id").alias("parent")), "parent", "left_semi").checkpoint()
-    state = own.select("obs_id", F.col("_own").alias("upl"), F.col("_d0").alias("depth"))
-    for _ in range(max_rounds):
+    state = own.select("obs_id", F.col("_own").alias("upl"), F.col("_d0").alias("depth"), F.lit(False).alias("settled"))
+    while True:
         up = inner.join(state.select(F.col("obs_id").alias("parent"), F.col("upl").alias("_pu"),
-                                     F.col("depth").alias("_pd")), "parent") \
+                                     F.when(F.col("settled"), F.col("depth")).alias("_pd"), "settled"), "parent") \
             .groupBy("obs_id").agg(F.array_distinct(F.flatten(F.collect_list("_pu"))).alias("_inh"),
-                                   F.max("_pd").alias("_md"))
+                                   F.max("_pd").alias("_md"), F.min("settled").alias("_ms"))
         nxt = own.join(up, "obs_id", "left").select(
             "obs_id",
             F.array_sort(F.array_distinct(F.concat("_own", F.coalesce("_inh", empty_ids)))).alias("upl"),
             F.greatest(F.col("_d0"), F.col("_md") + 1).alias("depth"),
+            F.coalesce("_ms", F.lit(True)).alias("settled"),
         ).checkpoint()
-        changed = nxt.join(state, ["obs_id", "upl", "depth"], "left_anti").limit(1).count()
+        changed = nxt.join(state, ["obs_id", "upl", "depth", "settled"], "left_anti").limit(1).count()
         state = nxt
         if changed == 0:
             break
-    return leaves.unionByName(state).select("obs_id", F.col("upl").alias("upload_action_ids"),
+    return leaves.unionByName(state.drop("settled")).select("obs_id", F.col("upl").alias("upload_action_ids"),
                                             F.col("depth").cast("int"))
 
 

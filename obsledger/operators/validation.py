@@ -45,9 +45,11 @@ def staged_docs(staged_rows: DataFrame) -> DataFrame:
     """One row per distinct (run_id, raw) with ``n_copies`` and the parsed parts."""
     docs = staged_rows.groupBy("run_id", "raw").agg(F.expr("count(1)").alias("n_copies"))
     required = ", ".join(f"'{k}'" for k in REQUIRED_FIELDS)
+    # The parsers stop where an object ends. As a field before another one, only a whole object can be read.
+    whole = """json_object_keys(concat('{"doc":', raw, ',"end":0}')) <=> array('doc', 'end')"""
     return docs.selectExpr(
         "run_id", "raw", "n_copies", "get_json_object(raw, '$._id') AS doc_id",
-        "json_object_keys(raw) AS keys", "try_parse_json(raw) AS _v",
+        f"CASE WHEN {whole} THEN json_object_keys(raw) END AS keys", f"CASE WHEN {whole} THEN try_parse_json(raw) END AS _v",
     ).selectExpr(
         "*",
         f"keys IS NOT NULL AND array_sort(keys) = array({required}) AS fields_ok",
@@ -61,12 +63,18 @@ def staged_docs(staged_rows: DataFrame) -> DataFrame:
 def parsed_docs(docs: DataFrame) -> DataFrame:
     """Typed parts of staged documents: times, conditions, path, value text and sources."""
     is_range = "startswith(_time_kind, 'OBJECT')"
+
+    def time(path: str) -> str:
+        """A time with a date; a clock time alone would be taken as one of today."""
+        text = f"try_variant_get(_v, '{path}', 'string')"
+        return f"CASE WHEN {text} RLIKE '^ *[+-]?[0-9]{{4}}' THEN try_to_timestamp({text}) END"
+
     return docs.selectExpr(
         "*",
         f"{is_range} AS is_range",
-        f"CASE WHEN {is_range} THEN try_to_timestamp(try_variant_get(_v, '$.time.from', 'string')) "
-        "WHEN _time_kind = 'STRING' THEN try_to_timestamp(try_variant_get(_v, '$.time', 'string')) END AS time_from",
-        f"CASE WHEN {is_range} THEN try_to_timestamp(try_variant_get(_v, '$.time.to', 'string')) END AS time_to",
+        f"CASE WHEN {is_range} THEN {time('$.time.from')} "
+        f"WHEN _time_kind = 'STRING' THEN {time('$.time')} END AS time_from",
+        f"CASE WHEN {is_range} THEN {time('$.time.to')} END AS time_to",
         "CASE WHEN startswith(_cond_kind, 'ARRAY') "
         "THEN try_variant_get(_v, '$.conditions', 'array<string>') END AS conditions",
         "CASE WHEN startswith(_path_kind, 'ARRAY') THEN try_variant_get(_v, '$.path', 'array<string>') END AS path",

@@ -91,6 +91,10 @@ STATE_SCHEMAS = {
 }
 
 
+#: Columns that every true row of a partitioned table has. A row without stands for a partition with no rows.
+ROW_MARKS = {"observations": "obs_id", "observation_versions": "obs_id", "quarantine": "reason", "staging": "analyzer_id"}
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -124,7 +128,8 @@ class Ledger:
         path = f"{self.state_root}/{name}"
         if not path_exists(self.spark, path):
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        rows = self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        return rows.filter(F.col(ROW_MARKS[name]).isNotNull()) if name in ROW_MARKS else rows
 
     def actions(self) -> DataFrame:
         """The whole log: delivered entries and every appended batch."""
@@ -182,9 +187,16 @@ class Ledger:
     def append_validity(self, rows: DataFrame, label: str) -> None:
         self.append_batch("upload_validity", rows, label)
 
-    def write_partitions(self, name: str, rows: DataFrame, column: str) -> None:
-        """Replace the ``column=<value>`` partitions of a state table that ``rows`` holds."""
+    def write_partitions(self, name: str, rows: DataFrame, column: str, replaced: DataFrame | None = None) -> None:
+        """Replace the ``column=<value>`` partitions of a state table that ``rows`` holds.
+
+        ``replaced`` lists values of ``column`` to replace also where ``rows`` has none, so that
+        nothing an interrupted job left there survives.
+        """
         schema = STATE_SCHEMAS[name]
+        if replaced is not None:
+            rows = rows.select(*schema.fieldNames()).unionByName(replaced.select(
+                *[F.col(f.name) if f.name == column else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]))
         rows.select(*schema.fieldNames()).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy(column) \
             .parquet(f"{self.state_root}/{name}")

@@ -81,3 +81,19 @@ def test_commit_counts_agree_with_paired_outcomes(spark, data_dir):
     paired = merge.outcome_counts(merge.pair_outcomes(t.run_scopes, t.staged_rows, t.observations, t.actions))
     pairs = {r.run_id: tuple(r[o] for o in merge.OUTCOMES) for r in paired.collect()}
     assert {k: v for k, v in counts.items() if any(v)} == pairs
+
+
+def test_lineage_follows_long_chains_and_ends_in_cycles(spark):
+    rows = [obs("n00", [0])] + [obs(f"n{i:02}", [i], [f"n{i - 1:02}"]) for i in range(1, 12)]
+    rows += [obs("x", [50], ["y"]), obs("y", [51], ["x", "n01"]), obs("z", None, ["x"])]
+    df = spark.createDataFrame(rows, SCHEMAS["observations"])
+    got = {r.obs_id: (list(r.upload_action_ids), r.depth) for r in store.lineage_uploads(spark, df).collect()}
+    assert all(got[f"n{i:02}"] == ([*range(i + 1)], i) for i in range(12))
+    assert got["x"][0] == got["y"][0] == got["z"][0] == [0, 1, 50, 51]
+
+
+def test_fingerprint_compares_numbers_in_mixed_arrays(spark):
+    rows = [obs("a", [1], value='[1e0,"x"]'), obs("b", [1], value='[1,"x"]'), obs("c", [1], value='[2,"x"]')]
+    fp = {r.obs_id: r.fingerprint for r in ident.observation_fingerprints(
+        spark.createDataFrame(rows, SCHEMAS["observations"])).collect()}
+    assert fp["a"] == fp["b"] != fp["c"]
