@@ -20,9 +20,12 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from obsledger.llm.subwords import BLOCK_BYTES, UNEVEN, distinct_words, encode_words
+from obsledger.llm.subwords import UNEVEN, distinct_words, encode_words
 from obsledger.llm.text import text_blocks
 
+#: Text bytes encoded together. Unlike counts, the ids of a whole block are held in memory.
+BLOCK_BYTES = 2 << 20
+
 #: Sequences that are packed together.
 BLOCK_SEQUENCES = 512
 
