@@ -111,17 +111,21 @@ def trigrams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def fit_scorer(rows: np.ndarray, target: np.ndarray, rounds: int = 150, ridge: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Logistic regression of ``target`` (between 0 and 1) on trigram shares, by accelerated gradient steps."""
-    scale = 1 / (np.sqrt(rows.mean(axis=0)) + 0.01)
-    x = rows * scale
-    step = 4 / (np.square(x).sum(axis=1).max() + 1)
-    weights = ahead = np.zeros(x.shape[1], x.dtype)
+    """Logistic regression of ``target`` (between 0 and 1) on trigram shares, by accelerated gradient steps.
+
+    ``rows`` is scaled in place and never copied, as it is the largest thing that the fit holds.
+    """
+    kind = rows.dtype.type
+    scale = 1 / (np.sqrt(rows.mean(axis=0)) + kind(0.01))
+    rows *= scale
+    step = float(4 / (np.einsum("ij,ij->i", rows, rows).max() + 1))
+    weights = ahead = np.zeros(rows.shape[1], kind)
     bias = float(np.log((target.mean() + 1e-3) / (1 - target.mean() + 1e-3)))
     for n in range(rounds):
-        error = 1 / (1 + np.exp(-(x @ ahead + bias))) - target
-        new = ahead - step * ((error @ x) / len(x) * 40 + ridge * ahead)
+        error = (1 / (1 + np.exp(-np.clip(rows @ ahead + bias, -50, 50))) - target).astype(kind)
+        new = ahead - step * ((error @ rows) / len(rows) * 40 + ridge * ahead)
         ahead, weights = new + n / (n + 3) * (new - weights), new
-        bias -= float(error.mean())
+        bias -= float(error.mean(dtype=np.float64))
     return weights * scale, bias
 
 
