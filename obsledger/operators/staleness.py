@@ -125,17 +125,18 @@ def input_coverage(actions: DataFrame, analyzers: DataFrame, gap=None, count_col
     return iv.coalesce_intervals(spans, ["analyzer_id"], gap=gap, count_col=count_col)
 
 
-def stale_bursts(actions: DataFrame, analyzers: DataFrame, gap=None, inputs: DataFrame | None = None) -> DataFrame:
+def stale_bursts(actions: DataFrame, analyzers: DataFrame, gap=None, inputs: DataFrame | None = None,
+                 order: str = "log") -> DataFrame:
     """Whole input bursts (input spans grouped at most ``gap`` apart) touching a stale range.
 
     The analyzers' inputs are found once (or passed in ``inputs``) and serve both the
-    bursts and the stale ranges.
+    bursts and the stale ranges. ``order`` judges runs as in ``stale_pieces``.
     """
     timed = analyzers.filter(~F.coalesce(F.col("direct"), F.lit(False)))
-    inputs = input_actions(actions, timed) if inputs is None else \
+    inputs = input_actions(actions, timed, exclude_own_runs=(order == "snapshot")) if inputs is None else \
         inputs.join(timed.select("analyzer_id"), "analyzer_id", "left_semi")
     bursts = iv.coalesce_intervals(iv.explode_spans(inputs, "timespans", ["analyzer_id"]), ["analyzer_id"], gap=gap)
-    stale = iv.coalesce_intervals(stale_pieces(actions, timed, inputs=inputs), ["analyzer_id"])
+    stale = iv.coalesce_intervals(stale_pieces(actions, timed, order, inputs=inputs), ["analyzer_id"])
     return iv.touching_islands(bursts, stale, ["analyzer_id"])
 
 
