@@ -171,7 +171,9 @@ def fit(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> tuple[np.ndarray
                  pa.array(labels, pa.float64())], names=["features", "shares", "good"])
 
     part = max(1, round(total / training_docs))
-    sample = texts.filter(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(part)) == 0).limit(2 * training_docs) \
+    # The id decides too, so that copies of a text are drawn one by one, not all or none.
+    drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit("sample")), F.lit(part)) == 0
+    sample = docs.filter(drawn).select("text").limit(2 * training_docs) \
         .mapInArrow(examples, "features binary, shares binary, good double").toArrow()
     rows = np.zeros((sample.num_rows, FEATURES), np.float32)
     for n, (found, shares) in enumerate(zip(sample["features"].to_pylist(), sample["shares"].to_pylist())):
