@@ -10,11 +10,17 @@ Equal surroundings of an anchor are sorted once, with their number as a weight,
 outcome. So a passage copied a million times costs no more than one copied twice. Where an
 anchor has no other surroundings, they can be sorted in any shard, so neighbouring ones stay
 in one stretch of text.
+
+A passage that very many texts quote, each amid other words, gives one anchor many
+surroundings. The windows around such an anchor get longer anchors, in the end their own
+whole length, and few of these have many surroundings or occur twice at all. So no shard
+grows with the number of texts that share a passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -28,8 +34,12 @@ from obsledger.llm.text import RollingHash, row_identity, text_blocks, text_byte
 
 #: Bytes of an anchor.
 ANCHOR = 128
+#: Anchors of windows whose anchor is crowded are longer: shorter than the window by so many bytes.
+LONGER_ANCHORS = (16, 0)
+#: Different surroundings that make an anchor crowded, if there are more.
+CROWD = 1024
 #: Text bytes that are sorted together, about.
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 #: Windows that one stretch of text holds at most, but for those of a single anchor.
 STRETCH_WINDOWS = 1 << 14
 
@@ -37,8 +47,8 @@ ANCHORS = "_id string, _hash long, anchor long, around long, first int, windows
 STRETCHES = "shard_key long, weight int, pieces array<struct<anchor: long, around: long, windows: int>>, bytes binary"
 
 
-def find_anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows of ``length`` bytes with one anchor, none across texts.
+def find_anchors(data: np.ndarray, starts: np.ndarray, length: int, size: int = ANCHOR) -> tuple[np.ndarray, ...]:
+    """Runs of windows of ``length`` bytes with one anchor of ``size`` bytes, none across texts.
 
     Returns for each run its text, the anchor's hash, the hash of all its bytes, its first
     window and the number of windows.
@@ -47,9 +57,9 @@ def find_anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.
     if n < 1:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     hashed = RollingHash(data)
-    grams = hashed(slice(0, len(data) - ANCHOR + 1), slice(ANCHOR, len(data) + 1))
+    grams = hashed(slice(0, len(data) - size + 1), slice(size, len(data) + 1))
     least = (grams >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
-    span, width = 1, length - ANCHOR + 1
+    span, width = 1, length - size + 1
     while 2 * span <= width:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
     least = np.minimum(least[:n], least[width - span:width - span + n])
@@ -107,7 +117,7 @@ def runs(marks: np.ndarray) -> np.ndarray:
     return edges.reshape(-1, 2) - [0, 1]
 
 
-def cut_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> DataFrame:
     """``docs`` without every byte that lies in a string of ``length`` bytes found anywhere else too.
 
     Texts are UTF-8 bytes, and strings never cross texts. All copies go, the first included,
@@ -116,15 +126,35 @@ def cut_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     removed bytes).
 
     A null text is empty. Repeated rows are copies of each other, also with equal ids.
+    ``crowd`` bounds the surroundings of an anchor that are sorted together; it doesn't change
+    the result.
     """
+    def located(block: pa.RecordBatch, text: np.ndarray, anchor: np.ndarray, around: np.ndarray, first: np.ndarray,
+                windows: np.ndarray) -> pa.RecordBatch:
+        rows = pa.array(text, pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [block.column("_id").take(rows), block.column("_hash").take(rows), pa.array(anchor.astype(np.uint64).view(np.int64)),
+             pa.array(around.astype(np.uint64).view(np.int64)), pa.array(first, pa.int32()), pa.array(windows, pa.int32())],
+            names=["_id", "_hash", "anchor", "around", "first", "windows"])
+
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
-            text, anchor, around, first, windows = find_anchors(*text_bytes(block.column("text")), length)
-            rows = pa.array(text, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [block.column("_id").take(rows), block.column("_hash").take(rows), pa.array(anchor.astype(np.uint64).view(np.int64)),
-                 pa.array(around.astype(np.uint64).view(np.int64)), pa.array(first, pa.int32()), pa.array(windows, pa.int32())],
-                names=["_id", "_hash", "anchor", "around", "first", "windows"])
+            yield located(block, *find_anchors(*text_bytes(block.column("text")), length))
+
+    def longer_anchors(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "text"):
+            data, starts = text_bytes(block.column("text"))
+            runs = [(n, run["first"], run["windows"]) for n, own in enumerate(block.column("runs").to_pylist()) for run in own]
+            text, begin, windows = np.array(runs, np.int64).reshape(-1, 3).T
+            sizes = windows + length - 1
+            ends = np.cumsum(sizes)
+            places = np.repeat(starts[text] + begin - ends + sizes, sizes) + np.arange(ends[-1])
+            run, anchor, around, first, windows = find_anchors(data[places], np.append(0, ends), length, size)
+            yield located(block, text[run], anchor, around, begin[run] + first, windows)
+
+    def recurring(found: DataFrame) -> DataFrame:
+        times = found.groupBy("anchor").agg(F.count("*").alias("times")).filter("times > 1")
+        return found.join(times, "anchor").checkpoint()
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
@@ -167,9 +197,15 @@ def cut_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     texts = docs.select("text", *row_identity())
-    found = texts.mapInArrow(anchors, ANCHORS)
-    recurring = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    found = found.join(recurring, "anchor").checkpoint()
+    found = left = recurring(texts.mapInArrow(anchors, ANCHORS))
+    for shorter in LONGER_ANCHORS:
+        crowded = left.filter(F.col("times") > crowd).groupBy("anchor", "around").agg(F.count("*")) \
+            .groupBy("anchor").agg(F.count("*").alias("kinds")).filter(F.col("kinds") > crowd).select("anchor").checkpoint()
+        if crowded.isEmpty():
+            break
+        runs_of = left.join(crowded, "anchor").groupBy("_id", "_hash").agg(F.collect_set(F.struct("first", "windows")).alias("runs"))
+        left = recurring(texts.join(runs_of, ["_id", "_hash"]).mapInArrow(partial(longer_anchors, length - shorter), ANCHORS))
+        found = found.join(crowded, "anchor", "left_anti").unionByName(left)
     place = F.min(F.struct("_id", "_hash", "first", "windows")).alias("place")
     weight = F.least(F.count("*"), F.lit(2)).cast("int").alias("weight")
     kinds = found.groupBy("anchor", "around").agg(place, weight)

@@ -41,12 +41,12 @@ def passages(seed):
     return [*texts, texts[-1], texts[-1], texts[-2]]
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 1 << 12])
-def test_cuts_equal_those_of_a_count_of_all_windows(spark, monkeypatch, shard_bytes):
+@pytest.mark.parametrize("shard_bytes, crowd", [(1 << 20, 1024), (1 << 12, 1024), (1 << 12, 2)])
+def test_cuts_equal_those_of_a_count_of_all_windows(spark, monkeypatch, shard_bytes, crowd):
     monkeypatch.setattr(repeated_passages, "SHARD_BYTES", shard_bytes)
-    texts = passages(shard_bytes)
+    texts = passages(shard_bytes + crowd)
     got = {r.doc.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans)
-           for r in cut_repeated_passages(with_clashes(table(spark, texts))).collect()}
+           for r in cut_repeated_passages(with_clashes(table(spark, texts)), crowd=crowd).collect()}
     assert [got[n] for n in range(len(texts))] == expected_cuts(texts, 400)
 
 
