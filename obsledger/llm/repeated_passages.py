@@ -153,7 +153,9 @@ def cut_repeated_passages(docs: DataFrame, length: int = 400, crowd: int = CROWD
             yield located(block, text[run], anchor, around, begin[run] + first, windows)
 
     def recurring(found: DataFrame) -> DataFrame:
-        times = found.groupBy("anchor").agg(F.count("*").alias("times")).filter("times > 1")
+        # Counted by another key, so that the counts are shuffled for the join: only then does Spark split frequent anchors.
+        times = found.groupBy(F.bitwise_not("anchor").alias("key")).agg(F.count("*").alias("times")).filter("times > 1") \
+            .select(F.bitwise_not("key").alias("anchor"), "times")
         return found.join(times, "anchor").checkpoint()
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
