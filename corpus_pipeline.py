@@ -24,8 +24,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the passages that recur in the corpus."""
-    return repeated_passages.without_repeated_passages(docs)
+    """Documents without the passages of over 50 words, or of 400 bytes, that recur in the corpus."""
+    return repeated_passages.without_repeated_passages(docs, words=51)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -22,15 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsledger.llm.components import connected_components
-from obsledger.llm.text import RollingHash, mixed, row_identity, text_blocks, text_bytes
+from obsledger.llm.text import RollingHash, mixed, row_identity, text_blocks, text_bytes, word_bounds
 
 #: Bands of ROWS values each. Sets that share 80 % of their shingles meet in one but for 7 cases in a million.
 BANDS, ROWS = 30, 5
 #: Members of a band that one task holds to compare others with.
 BLOCK_MEMBERS = 2048
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -41,17 +39,8 @@ def shingle_hashes(data: np.ndarray, starts: np.ndarray, words: int) -> tuple[np
     Words are parted by ASCII white space, A to Z count as a to z. A text with fewer words is
     one run.
     """
-    inside = ~_SPACE[data]
-    edge = inside.copy()
-    edge[1:] &= ~inside[:-1]  # first bytes of words
-    borders = starts[:-1][starts[:-1] < len(data)]
-    edge[borders] = inside[borders]
-    first = np.flatnonzero(edge)
-    after = np.flatnonzero(~inside)
-    stop = np.append(after, len(data))[np.searchsorted(after, first)]
-    text = np.searchsorted(starts, first, "right") - 1
-    word = RollingHash(_LOWER[data])(first, np.minimum(stop, starts[text + 1]))
-    at = np.searchsorted(first, starts)  # where each text's words begin
+    first, stop, at = word_bounds(data, starts)
+    word = RollingHash(_LOWER[data])(first, stop)
     count = np.diff(at)
     n = np.where(count >= words, count - words + 1, np.minimum(count, 1))
     offsets = np.concatenate([[0], np.cumsum(n)])

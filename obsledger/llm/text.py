@@ -48,6 +48,24 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+_SPACE = np.zeros(256, bool)
+_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+
+
+def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of all texts begin and end in their bytes, and the number of each text's first word (one more at the end)."""
+    inside = ~_SPACE[data]
+    edge = inside.copy()
+    edge[1:] &= ~inside[:-1]  # first bytes of words
+    borders = starts[:-1][starts[:-1] < len(data)]
+    edge[borders] = inside[borders]
+    first = np.flatnonzero(edge)
+    after = np.flatnonzero(~inside)
+    stop = np.append(after, len(data))[np.searchsorted(after, first)]
+    text = np.searchsorted(starts, first, "right") - 1
+    return first, np.minimum(stop, starts[text + 1]), np.searchsorted(first, starts)
+
+
 @functools.lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2**64."""

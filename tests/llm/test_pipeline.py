@@ -17,6 +17,14 @@ def test_stages_keep_columns_and_clean_documents(spark):
         assert {*range(60)} <= {r.doc_id for r in left.collect()}
 
 
+def test_repeated_passages_of_51_short_words_are_cut(spark):
+    rng = random.Random(2)
+    passage = " ".join(rng.choice("abcdefghij") for _ in range(51))
+    docs = table(spark, [f"{prose(rng, 80)} {passage} {prose(rng, 80)}" for _ in range(2)])
+    left = corpus_pipeline.cut_passages(spark, docs, "").collect()
+    assert [len(r.text.split()) for r in left] == [160, 160]
+
+
 def test_run_over_tables(spark, scratch_dir):
     for name, docs in (("odd", odd_documents(spark)), ("empty", odd_documents(spark).limit(0))):
         docs.write.parquet(f"{scratch_dir}/{name}/documents.parquet")

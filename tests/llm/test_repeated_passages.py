@@ -61,6 +61,42 @@ def test_documents_keep_their_columns_and_the_rest_of_their_text(spark):
     assert all(r.n_chars == len(r.text) for r in got.values() if r.text)
 
 
+def word_run_cuts(texts, words):
+    """The words of each text outside runs of ``words`` words that are found anywhere else too."""
+    split = [(t or "").split() for t in texts]
+    seen = Counter(tuple(w[i:i + words]) for w in split for i in range(len(w) - words + 1))
+    out = []
+    for w in split:
+        gone = {i + k for i in range(len(w) - words + 1) if seen[tuple(w[i:i + words])] > 1 for k in range(words)}
+        out.append([word for n, word in enumerate(w) if n not in gone])
+    return out
+
+
+@pytest.mark.parametrize("crowd", [1024, 2])
+def test_runs_of_words_go_however_short_they_are(spark, crowd):
+    rng = random.Random(crowd)
+    letters = [rng.choice("abcdefgh") for _ in range(52)]
+    shared = [prose(rng, n).split() for n in (50, 51, 52, 70)] + [letters[:50], letters[1:]]
+    texts = ["", None]
+    for n in range(60):
+        parts = [f"start{n}"]
+        for _ in range(rng.randint(0, 3)):
+            parts += [*rng.choice(shared), f"between{rng.random()}", *prose(rng, rng.randint(1, 30)).split()]
+        texts.append(rng.choice([" ", "\n", "  "]).join(parts))
+    got = {r.doc.doc_id: bytes(r.kept).decode().split()
+           for r in cut_repeated_passages(table(spark, texts), length=10_000, crowd=crowd, words=51).collect()}
+    assert [got[n] for n in range(len(texts))] == word_run_cuts(texts, 51)
+
+
+def test_long_passages_of_few_words_go_beside_runs_of_words(spark):
+    rng = random.Random(3)
+    unspaced, wordy = "".join(rng.choice("的一是不了人我在有他") for _ in range(300)), prose(rng, 51)
+    around = [(prose(rng, 30), prose(rng, 30)) for _ in range(4)]
+    texts = [f"{a} {passage} {b}" for (a, b), passage in zip(around, (unspaced, unspaced, wordy, wordy))]
+    left = {r.doc_id: r.text for r in without_repeated_passages(table(spark, texts), words=51).collect()}
+    assert {n: "".join(text.split()) for n, text in left.items()} == {n: "".join((a + b).split()) for n, (a, b) in enumerate(around)}
+
+
 def test_odd_documents(spark):
     docs = odd_documents(spark)
     cut = cut_repeated_passages(docs).collect()
