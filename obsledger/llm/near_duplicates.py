@@ -8,7 +8,12 @@ A band may be shared by any number of documents, so its members aren't paired wi
 other. Texts with the same set of shingles are one node. The members of a band are first
 compared with one of them: the one with most company in all its bands, as a rule the text
 that the others are copied from. Only members that are still apart from the rest after that
-are compared with the others, in blocks.
+are compared with the others.
+
+A passage that very many texts share can bring them together in a band without making them
+alike. Members of such crowded bands are compared only if they share one of their rarest
+shingles, as all near duplicates do. So neither a task's memory nor the number of pairs grows
+with the band.
 """
 
 from __future__ import annotations
@@ -26,8 +31,8 @@ from obsledger.llm.text import RollingHash, mixed, row_identity, text_blocks, te
 
 #: Bands of ROWS values each. Sets that share 80 % of their shingles meet in one but for 7 cases in a million.
 BANDS, ROWS = 30, 5
-#: Members of a band that one task holds to compare others with.
-BLOCK_MEMBERS = 2048
+#: Members that make a band crowded, if there are more. Those of others are compared in one task.
+CROWD = 2048
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -76,6 +81,33 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(x).view(np.int64))
 
 
+def pairs_by_rare_shingles(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs a, b of members, ``a`` apart and ``b`` of another root, that share one of their rarest shingles.
+
+    ``members`` has node, root, apart and shingles (binary). Put in one order, two sets that
+    share ``percent`` of all their shingles have one in common among the first of each: those
+    that are left when all but one of the shingles they must share are taken off the end. With
+    rare shingles first, a passage that many share brings no pair about.
+    """
+    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, own in zip(batch.column("node"), batch.column("shingles")):
+                shingles = np.frombuffer(own.as_buffer(), np.uint64)
+                yield pa.RecordBatch.from_arrays([pa.array([node.as_py()] * len(shingles), pa.binary()), _signed(shingles)],
+                                                 names=["node", "shingle"])
+
+    single = members.select("node", "shingles").mapInArrow(one_by_one, "node binary, shingle long")
+    # Counted by another key, so that the counts are shuffled for the join: only then does Spark split frequent shingles.
+    times = single.groupBy(F.bitwise_not("shingle").alias("key")).agg(F.count("*").alias("times")) \
+        .select(F.bitwise_not("key").alias("shingle"), "times")
+    ordered = single.join(times, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("own"))
+    rare = ordered.selectExpr("node", "size(own) AS size", f"explode(slice(own, 1, size(own) - int((size(own) * {percent}L + 99) div 100) + 1)) AS rare") \
+        .select("node", "size", F.col("rare.shingle").alias("shingle")).join(members.select("node", "root", "apart"), "node").checkpoint()
+    a, b = rare.filter("apart").alias("a"), rare.alias("b")
+    alike = f"a.shingle = b.shingle AND a.root <> b.root AND 100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)"
+    return a.join(b, F.expr(alike)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
 def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, keys: bool = False) -> DataFrame:
     """doc_id, n_shingles (distinct), component_id and kept for every document.
 
@@ -157,22 +189,27 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     rows = members.select("node").distinct().join(nodes, "node").select("node", "row._id", "row._hash")
     shingles = docs.select("text", *row_identity()).join(rows, ["_id", "_hash"]).select("node", "text") \
         .mapInArrow(sets, "node binary, shingles binary").checkpoint()
-    first = pairs.join(shingles.toDF("a", "a_set"), "a").join(shingles.toDF("b", "b_set"), "b") \
-        .mapInArrow(confirmed, "a binary, b binary").checkpoint()
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return pairs.join(shingles.toDF("a", "a_set"), "a").join(shingles.toDF("b", "b_set"), "b") \
+            .mapInArrow(confirmed, "a binary, b binary").checkpoint()
+
+    first = links(pairs)
     roots = connected_components(first)
 
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = placed.filter("size > 2").join(centres, "band").groupBy("band").agg(
         F.count_distinct("root").alias("roots"), F.max(F.when(F.col("node") == F.col("centre"), F.col("root"))).alias("main"),
-        F.max("size").alias("members")).filter("roots > 1")
-    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS)
-    open_members = placed.join(split, "band").join(shingles, "node").withColumn("blocks", blocks)
-    by = ["band", "block"]
-    apart = open_members.filter("root <> main").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    held = open_members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    columns = [*by, "node", "root", "shingles"]
-    rest = apart.select(*columns).toDF(*columns).groupBy(*by).cogroup(held.select(*columns).toDF(*columns).groupBy(*by)) \
+        F.max("size").alias("members")).filter("roots > 1").checkpoint()
+    columns = ["band", "node", "root", "shingles"]
+    held = placed.join(split.filter(F.col("members") <= CROWD), "band").join(shingles, "node")
+    apart = held.filter("root <> main")
+    rest = apart.select(*columns).toDF(*columns).groupBy("band").cogroup(held.select(*columns).toDF(*columns).groupBy("band")) \
         .applyInPandas(linked_rest, "a binary, b binary")
+    crowded = split.filter(F.col("members") > CROWD)
+    if not crowded.isEmpty():
+        crowd = placed.join(crowded, "band").groupBy("node", "root").agg(F.max(F.expr("root <> main")).alias("apart"))
+        rest = rest.union(links(pairs_by_rare_shingles(crowd.join(shingles, "node"), percent)))
     roots = connected_components(first.union(rest))
 
     member = signed.join(roots, "node", "left").withColumn(

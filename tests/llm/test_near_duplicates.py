@@ -9,7 +9,7 @@ import numpy as np
 
 from corpus import odd_documents, prose, table, with_clashes
 from obsledger.llm import near_duplicates
-from obsledger.llm.near_duplicates import link_near_duplicates, min_max_bands, one_of_each
+from obsledger.llm.near_duplicates import link_near_duplicates, min_max_bands, one_of_each, pairs_by_rare_shingles
 
 
 def shingles(text, n):
@@ -55,13 +55,24 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
-def test_members_of_large_bands_are_compared_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 4)
+def test_members_of_crowded_bands_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWD", 4)
     texts = edited_copies(2)
     got = {r.doc_id: r.component_id for r in link_near_duplicates(table(spark, texts), 4, 80).collect()}
     assert [got[n] for n in range(len(texts))] == components(texts, 4, 80)[0]
 
 
+def test_a_passage_that_many_share_brings_no_pairs_about(spark):
+    rng = np.random.default_rng(6)
+    passage = rng.integers(0, 2 ** 63, 60, dtype=np.uint64)
+    sets = [np.concatenate([passage, rng.integers(0, 2 ** 63, 40, dtype=np.uint64)]) for _ in range(300)]
+    sets += [np.append(s[:-10], rng.integers(0, 2 ** 63, 10, dtype=np.uint64)) for s in sets[:20]]  # 82 % in common
+    members = spark.createDataFrame([(bytes([n // 256, n % 256]), bytes([n // 256, n % 256]), True, np.sort(s).tobytes())
+                                     for n, s in enumerate(sets)], "node binary, root binary, apart boolean, shingles binary")
+    pairs = {tuple(int.from_bytes(x) for x in row) for row in pairs_by_rare_shingles(members, 80).collect()}
+    assert pairs == {pair for n in range(20) for pair in ((n, 300 + n), (300 + n, n))}
+
+
 def test_extremes_agree_as_often_as_sets_overlap():
     rng = np.random.default_rng(3)
     hashes = rng.integers(0, 2 ** 63, 3000, dtype=np.uint64)
