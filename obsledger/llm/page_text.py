@@ -3,8 +3,9 @@
 Pages of a host are put in order of their URL paths. Each is compared with the one next to
 it whose path is more alike: lines that both pages show in the same order (their longest
 common subsequence) come from the host's template. Where the markup itself names the
-article, it decides: sentences do recur between articles, and some template lines, such as
-adverts, differ from page to page.
+article, sentences do recur between articles, and some template lines, such as adverts, differ
+from page to page. So a shared line in it goes only if most pages of the host have it there,
+and text outside it stays only if there is more of that than of the article, a mere teaser then.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from obsledger.llm.text import text_blocks
 
 TEMPLATE, OPEN, ARTICLE = 0, 1, 2
 
+#: Different pages of a host from which on lines that most of them have in their articles are template lines.
+HOST_PAGES = 10
+
 #: Elements without content of their own.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements within a line of text. All others begin and end a line.
@@ -119,11 +123,28 @@ def common_lines(a: list[int], b: list[int]) -> set[int]:
     return found
 
 
-def article_text(lines: list[tuple[int, str]], shared: set[int]) -> str:
-    """The marked article if there is one, else all lines outside marked template parts that aren't shared."""
-    marked = any(place == ARTICLE for place, _ in lines)
-    return " ".join(line for n, (place, line) in enumerate(lines)
-                    if (place == ARTICLE if marked else place == OPEN and n not in shared))
+def article_text(lines: list[tuple[int, str]], shared: set[int], usual: set[int]) -> str:
+    """All lines outside marked template parts that aren't shared, or of these only the marked article.
+
+    In the article, shared lines stay unless they are ``usual`` on the host. The article is all
+    of the text if it is at least as long as the rest.
+    """
+    kept = [(place, line) for n, (place, line) in enumerate(lines)
+            if place == OPEN and n not in shared or place == ARTICLE and not (n in shared and n in usual)]
+    size = {kind: sum(len(line) for place, line in kept if place == kind) for kind in (OPEN, ARTICLE)}
+    return " ".join(line for place, line in kept if place == ARTICLE or size[OPEN] > size[ARTICLE])
+
+
+def usual_article_lines(pages: DataFrame) -> DataFrame:
+    """n and ``usual``, the marks of lines in a page's article that most different pages of its host have there."""
+    inside = f"array_distinct(filter(marks, (mark, i) -> places[i] = {ARTICLE}))"
+    articles = pages.selectExpr("n", "host", "xxhash64(marks) AS content", f"{inside} AS inside")
+    different = articles.groupBy("host", "content").agg(F.first("inside").alias("inside"))
+    total = different.groupBy("host").agg(F.count("*").alias("pages")).filter(F.col("pages") >= HOST_PAGES)
+    usual = different.select("host", F.explode("inside").alias("mark")).groupBy("host", "mark").agg(F.count("*").alias("times")) \
+        .filter(F.col("times") > HOST_PAGES // 2).join(total, "host").filter("2 * times > pages").select("host", "mark")
+    return articles.select("n", "host", F.explode("inside").alias("mark")).join(usual, ["host", "mark"]) \
+        .groupBy("n").agg(F.collect_list("mark").alias("usual"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -153,7 +174,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
                           if other and other["host"] == row["host"] and other["marks"] != row["marks"]]
                 shared = common_lines(row["marks"], max(others, key=lambda o: o[0])[1]) if others else set()
                 ids.append(row["page_id"]), urls.append(row["url"]), counts.append(len(shared))
-                texts.append(article_text(list(zip(row["places"], row["lines"])), shared))
+                usual = {*(row["usual"] or ())}
+                texts.append(article_text(list(zip(row["places"], row["lines"])), shared,
+                                          {n for n, mark in enumerate(row["marks"]) if mark in usual}))
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts),
                                               pa.array(counts, pa.int64())],
                                              names=["page_id", "url", "text", "n_shared_lines"])
@@ -168,4 +191,5 @@ def extract_text(pages: DataFrame) -> DataFrame:
     beside = F.struct("host", "path", "marks")
     return ordered.join(ordered.select((F.col("n") + 1).alias("n"), beside.alias("before")), "n", "left") \
         .join(ordered.select((F.col("n") - 1).alias("n"), beside.alias("after")), "n", "left") \
+        .join(usual_article_lines(ordered), "n", "left") \
         .mapInArrow(compared, "page_id long, url string, text string, n_shared_lines long")

@@ -35,6 +35,20 @@ def test_marked_articles_stay_whole(spark):
     assert {r.text for r in extract_text(pages).collect()} == {f"Head {n} Same sentence." for n in range(3)}
 
 
+def test_template_lines_in_articles_go_and_text_beside_teasers_stays(spark):
+    rng = random.Random(4)
+    pages, expected = [], {}
+    for n in range(12):
+        own, main = prose(rng, 20), prose(rng, 60)
+        pages.append((n, f"http://a.test/{n:02}", f"<article><p>{own}</p><p>Recurs.</p><p>Share this article</p></article>"
+                      if n < 4 else f"<article><p>{own}</p><p>Share this article</p></article>"))
+        expected[n] = f"{own} Recurs." if n < 4 else own
+        pages.append((100 + n, f"http://b.test/{n:02}", f"<div>Imprint</div><article><p>{own}</p></article><div>{main}</div>"))
+        expected[100 + n] = f"{own} {main}"
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == expected
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     rng = random.Random(2)
     for _ in range(200):
