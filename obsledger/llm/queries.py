@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsledger.llm import (chat, mixing, near_duplicates, packing, page_text, quality_rules, repeated_passages,
-                           token_counts, vector_search, weak_labels)
+from obsledger.llm import (chat, mixing, near_duplicates, packing, page_text, personal_data, quality_rules,
+                           repeated_passages, source_divergence, token_alignment, token_counts, vector_search, weak_labels)
 from obsledger.session import ensure_checkpoint_dir
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -82,3 +82,26 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def weak_label_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is a good one, by a classifier trained on rough labellers."""
     return weak_labels.classify(_table(spark, root, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary line up in every document."""
+    aligned = token_alignment.align_tokenizers(
+        _table(spark, root, "documents"), vocabulary(BYTE_VOCABULARY), vocabulary(PIECE_VOCABULARY), F.sha2("groups", 256))
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words each overuses."""
+    return source_divergence.audit_sources(_table(spark, root, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data: counts and a digest of what patterns find, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, root, "documents"))
+    sure = "filter(spans, s -> s.by_pattern)"
+    written = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    return found.selectExpr(
+        "doc_id", *(f"CAST(size(filter(spans, s -> s.by_pattern AND s.kind = '{kind}')) AS LONG) AS n_{kind}"
+                    for kind in ("email", "ip", "card", "phone")),
+        f"sha2({written.format(sure)}, 256) AS base_sha256", f"{written.format('spans')} AS spans")
