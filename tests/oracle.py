@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["analyzers", "uploads", "payloads", "actions", "validity_requests", "observations",
-          "run_scopes", "staged_rows"]
+          "run_scopes", "staged_rows", "documents"]
 
 
 def duckdb_rows(sql: str, root: Path) -> tuple[list[str], list[tuple]]:
