@@ -84,15 +84,18 @@ def audit_sources(docs: DataFrame, least_docs: int = 3, top_terms: int = 200) ->
     Null texts, languages and sources count as empty strings. Copies of a row count each. A
     language without kept terms has distances of 0 and no terms; an empty table gives no rows.
     """
-    counts = count_terms(docs).checkpoint()
-    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")) \
-        .filter(f"docs >= {least_docs} AND term <> ''").drop("docs")
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    found = counts.drop("docs").join(kept, ["lang", "term"])
+    # A term's rows are one for each source. The checkpoint holds kept terms, and the empty ones that stand for groups.
+    everywhere = Window.partitionBy("lang", "term")
+    counts = count_terms(docs).select(
+        "lang", "source", "term", "n", F.sum("n").over(everywhere).alias("lang_n"), F.sum("docs").over(everywhere).alias("docs")) \
+        .filter(f"docs >= {least_docs} OR term = ''").drop("docs").checkpoint()
+    found = counts.filter("term <> ''")
+    langs = found.groupBy("lang", "term").agg(F.first("lang_n").alias("lang_n")) \
+        .groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     sums = found.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("present"))
     groups = counts.filter("term = ''").select("lang", "source").join(langs, "lang", "left") \
         .join(sums, ["lang", "source"], "left").na.fill(0, ["terms", "lang_total", "total", "present"]) \
-        .selectExpr("*", f"{_share('0', 'total')} AS absent")
+        .selectExpr("*", f"{_share('0', 'total')} AS absent").checkpoint()
     found = found.join(groups, ["lang", "source"]).selectExpr(
         "lang", "source", "term", f"{_share('n', 'total')} AS p", "absent", f"{_share('lang_n', 'lang_total')} AS q")
     return _pairs(found, groups).unionByName(_terms(found, top_terms))
