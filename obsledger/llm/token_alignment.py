@@ -11,21 +11,27 @@ import functools
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsledger.llm.packing import PIECES
 from obsledger.llm.text import text_blocks
 from obsledger.session import new_run_dir
 
 #: Pairs whose counts every task gets whole, the most frequent ones: at most 2 MB of data.
 FREQUENT_PAIRS = 1 << 16
 
+#: Runs of white space so long that the faster encoder may have no room for them.
+LONG_SPACE = re.compile(r"\s{50000}")
+
 ALIGNED = ("text_key binary, copies long, n_a long, n_b long, n_groups long, n_links long, groups string, "
            "links array<struct<pair: long, n: long>>")
 
@@ -33,11 +39,11 @@ ALIGNED = ("text_key binary, copies long, n_a long, n_b long, n_groups long, n_l
 class Vocabulary:
     """A tokenizer's ids, with each token's bytes and its id as text."""
 
-    def __init__(self, token_bytes: list[bytes]):
+    def __init__(self, token_bytes: list[bytes], end: bytes):
         self.token_bytes = token_bytes
         self.sizes = np.array([*map(len, token_bytes)], np.int64)
-        # A token's id in a written group: with what follows it inside the group, and at its end.
-        self.inside = np.array([b"%d," % n for n in range(len(token_bytes))], object)
+        # Ids in a written group: inside it, and then those that end its half.
+        self._written = np.array([b"%d%s" % (n, mark) for mark in (b",", end) for n in range(len(token_bytes))], object)
 
     def ends(self, ids: np.ndarray, whole: bytes) -> np.ndarray | None:
         """Where each token ends, or None if the tokens don't spell ``whole``."""
@@ -45,11 +51,11 @@ class Vocabulary:
             return None
         return np.cumsum(self.sizes[ids])
 
-    def written(self, ids: np.ndarray, last: np.ndarray, mark: bytes) -> np.ndarray:
-        """Ids as text, each followed by a comma, or by ``mark`` where ``last`` points."""
-        out = self.inside[ids]
-        out[last] = [b"%d%s" % (n, mark) for n in ids[last].tolist()]
-        return out
+    def written(self, ids: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Ids as text, each followed by a comma, or by the mark for an end where ``last`` points."""
+        ids = ids.copy()
+        ids[last] += len(self.token_bytes)
+        return self._written[ids]
 
 
 class Aligner:
@@ -57,29 +63,38 @@ class Aligner:
 
     def __init__(self, byte_level: str, pieces: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        self._a = tokenizers.Tokenizer.from_file(byte_level)
-        self._a.encode_special_tokens = True
+        self._safe = tokenizers.Tokenizer.from_file(byte_level)
+        self._safe.encode_special_tokens = True
         self._b = sentencepiece.SentencePieceProcessor(model_file=pieces)
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
         hidden = [b for b in range(256) if b not in shown]
         byte_of = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
         with open(byte_level, encoding="utf-8") as f:
             special = {t["id"] for t in json.load(f)["added_tokens"]}
-        names = [self._a.id_to_token(n) or "" for n in range(self._a.get_vocab_size())]
+        names = [self._safe.id_to_token(n) or "" for n in range(self._safe.get_vocab_size())]
         self.a = Vocabulary([name.encode() if n in special else bytes(map(byte_of.__getitem__, name))
-                             for n, name in enumerate(names)])
+                             for n, name in enumerate(names)], b"|")
+        ranks = {token: n for n, token in enumerate(self.a.token_bytes) if token and n not in special}
+        self._a = tiktoken.Encoding("alignment", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
         names = [self._b.id_to_piece(n) for n in range(self._b.get_piece_size())]
         self.b = Vocabulary([bytes([int(name[3:5], 16)]) if self._b.is_byte(n) else name.replace("▁", " ").encode()
-                             for n, name in enumerate(names)])
+                             for n, name in enumerate(names)], b";")
+
+    def _first_ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Ids under the byte-level vocabulary, each text after a space."""
+        for text in texts:
+            if len(text) >= 50_000 and LONG_SPACE.search(text):
+                yield np.array(self._safe.encode(" " + text, add_special_tokens=False).ids, np.int64)
+            else:
+                yield np.array(self._a.encode_ordinary(" " + text), np.int64)
 
     def align(self, texts: list[str]) -> Iterator[tuple | None]:
         """For each text: token counts of both, the groups as text, and the distinct links with their numbers.
 
         None where the tokens of either don't spell the text with a space before it.
         """
-        first = self._a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)
-        for text, a, b in zip(texts, first, self._b.encode(texts, num_threads=1)):
-            whole, a, b = b" " + text.encode(), np.array(a.ids, np.int64), np.array(b, np.int64)
+        for text, a, b in zip(texts, self._first_ids(texts), self._b.encode(texts, num_threads=1)):
+            whole, b = b" " + text.encode(), np.array(b, np.int64)
             a_ends, b_ends = self.a.ends(a, whole), self.b.ends(b, whole)
             if not text or a_ends is None or b_ends is None:
                 yield None
@@ -87,7 +102,7 @@ class Aligner:
             _, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
             order = np.argsort(np.concatenate([np.searchsorted(a_last, np.arange(len(a))) * 2,
                                                np.searchsorted(b_last, np.arange(len(b))) * 2 + 1]), kind="stable")
-            groups = np.concatenate([self.a.written(a, a_last, b"|"), self.b.written(b, b_last, b";")])[order]
+            groups = np.concatenate([self.a.written(a, a_last), self.b.written(b, b_last)])[order]
             yield len(a), len(b), b"".join(groups.tolist())[:-1], np.unique(a[a_last] << 32 | b[b_last], return_counts=True)
 
 
