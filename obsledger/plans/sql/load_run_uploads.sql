@@ -6,13 +6,13 @@ by_time AS (
     SELECT DISTINCT r.run_id, r.max_action_id AS b, u.upload_id
     FROM (SELECT run_id, analyzer_id, max_action_id, unnest(timespans) AS sp FROM runs) r
     JOIN fmts f USING (analyzer_id)
-    JOIN uploads u ON u.format = f.format AND u.start_time >= r.sp.start AND u.stop_time <= r.sp.stop
+    JOIN (SELECT * FROM uploads WHERE complete) u ON u.format = f.format AND u.start_time >= r.sp.start AND u.stop_time <= r.sp.stop
      AND u.start_time <= u.stop_time
 ),
 by_id AS (
     SELECT DISTINCT r.run_id, r.max_action_id AS b, u.upload_id
     FROM (SELECT run_id, analyzer_id, max_action_id, unnest(upload_ids) AS upload_id FROM runs) r
-    JOIN uploads u USING (upload_id) JOIN fmts f ON f.analyzer_id = r.analyzer_id AND f.format = u.format
+    JOIN (SELECT * FROM uploads WHERE complete) u USING (upload_id) JOIN fmts f ON f.analyzer_id = r.analyzer_id AND f.format = u.format
 ),
 cands AS (SELECT * FROM by_time UNION SELECT * FROM by_id),
 marks AS (SELECT upload_ids[1] AS upload_id, action_id, action FROM actions
@@ -23,5 +23,5 @@ ok AS (
     HAVING count(*) FILTER (WHERE m.action = 'upload') > 0 AND arg_max(m.action, m.action_id) <> 'marked_invalid'
 )
 SELECT ok.run_id, ok.upload_id, u.path, p.content, octet_length(p.content) AS n_bytes
-FROM ok JOIN uploads u USING (upload_id)
+FROM ok JOIN (SELECT * FROM uploads WHERE complete) u USING (upload_id)
 JOIN payloads p ON p.path = u.path AND p.entry_key IS NOT DISTINCT FROM u.seq_key

@@ -6,7 +6,10 @@ shared by the cluster, holds everything the writing jobs add:
 
 ========================  =====================================================================
 ``actions/``              appended log entries; one ``batch=<label>`` folder per writing batch
+``arrivals/``             by how much the ids of log entries from outside were raised, by batch
 ``upload_validity/``      ``(upload_id, action_id, valid)`` for every admission and marking
+``ecn_probes/``           probes of the ECN chain, ``ecn_probe_history/`` the validity changes of their
+                          uploads, ``ecn_days/`` every change of a target's daily condition
 ``observations/``         observation rows created by commits, partitioned by ``action_id``
 ``observation_versions/`` ``(obs_id, valid)`` history entries, partitioned by ``action_id``
 ``quarantine/``           failing staged rows with their reason, partitioned by ``run_id``
@@ -54,7 +57,17 @@ QUARANTINE = T.StructType([
 
 STATE_SCHEMAS = {
     "actions": SCHEMAS["actions"],
+    "arrivals": T.StructType([T.StructField("first_id", T.LongType()), T.StructField("shift", T.LongType())]),
     "upload_validity": VALIDITY,
+    "ecn_probes": T.StructType([
+        T.StructField("upload_id", T.StringType()), T.StructField("line_no", T.LongType()),
+        T.StructField("dip", T.StringType()), T.StructField("day", T.DateType()), T.StructField("ok", T.BooleanType()),
+        T.StructField("action_id", T.LongType())]),
+    "ecn_probe_history": VALIDITY,
+    "ecn_days": T.StructType([
+        T.StructField("dip", T.StringType()), T.StructField("day", T.DateType()), T.StructField("condition", T.StringType()),
+        T.StructField("n_working", T.LongType()), T.StructField("n_broken", T.LongType()),
+        T.StructField("valid", T.BooleanType()), T.StructField("action_id", T.LongType())]),
     "observations": NEW_OBSERVATION,
     "observation_versions": VERSION,
     "quarantine": QUARANTINE,
@@ -184,6 +197,34 @@ class Ledger:
     def append_actions(self, rows: DataFrame, label: str) -> None:
         self.append_batch("actions", rows, label)
 
+    def take_in(self, entries: DataFrame, label: str) -> None:
+        """Append log entries that another writer numbered, once per label.
+
+        This ledger's own entries may have taken their ids meanwhile. Then the whole batch is
+        raised above every id in the log, in unchanged order, and so are the snapshot bounds in it, each
+        like the entries it stands for. Entries with smaller ids must arrive first, and observations
+        delivered with the base may only name entries of the first batch or before.
+        """
+        if self.has_batch("actions", label):
+            return
+        if not self.has_batch("arrivals", label):
+            first, last = entries.agg(F.min("action_id"), F.max("action_id")).first()
+            if first is None:
+                return
+            newest = self.actions().agg(F.coalesce(F.max("action_id"), F.lit(-1))).first()[0]
+            self.append_batch("arrivals", self.spark.createDataFrame(
+                [(first, max(0, newest + 1 - first))], STATE_SCHEMAS["arrivals"]), label)
+        own = self.spark.read.schema(STATE_SCHEMAS["arrivals"]).parquet(self.batch_path("arrivals", label)).first()
+        # One row per batch so far; a bound belongs to the last batch that began at or before it.
+        shifts = self.state("arrivals").filter(F.col("first_id") <= own["first_id"])
+        bounds = entries.filter("max_action_id >= 0").select("max_action_id").distinct() \
+            .join(shifts, F.col("first_id") <= F.col("max_action_id")) \
+            .groupBy("max_action_id").agg(F.max_by("shift", "first_id").alias("_raise"))
+        raised = entries.join(bounds, "max_action_id", "left").withColumns({
+            "action_id": F.col("action_id") + own["shift"],
+            "max_action_id": F.col("max_action_id") + F.coalesce("_raise", F.lit(0))})
+        self.append_actions(raised, label)
+
     def append_validity(self, rows: DataFrame, label: str) -> None:
         self.append_batch("upload_validity", rows, label)
 

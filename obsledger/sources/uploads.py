@@ -8,7 +8,7 @@ scanned once however many uploads or runs it serves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsledger.operators import intervals as iv
@@ -28,7 +28,7 @@ def _guard_as_of(cands: DataFrame, actions: DataFrame, bound: str, allow_unset:
 
 
 def uploads_by_timespan(run_scopes: DataFrame, analyzers: DataFrame, uploads: DataFrame,
-                        actions: DataFrame, require_complete: bool = True) -> DataFrame:
+                        actions: DataFrame) -> DataFrame:
     """For time-scoped runs, admitted, valid uploads of their formats lying wholly in one span.
 
     The bound is the run's ``max_action_id``; a negative bound means any admitted upload
@@ -37,9 +37,7 @@ def uploads_by_timespan(run_scopes: DataFrame, analyzers: DataFrame, uploads: Da
     runs = run_scopes.filter(F.coalesce(F.size("timespans"), F.lit(0)) > 0)
     spans = iv.explode_spans(_run_formats(runs, analyzers), "timespans", ["run_id", "format", "max_action_id"],
                              "_s", "_e")
-    ups = uploads
-    if require_complete:
-        ups = ups.filter(F.coalesce(F.col("complete"), F.lit(False)))
+    ups = uploads.filter("complete")
     ups = iv.within_bounds(ups, "start_time", "stop_time", spans, "_s", "_e") \
         .select("upload_id", "format", F.col("start_time").alias("_us"), F.col("stop_time").alias("_ue"))
     pairs = iv.overlap_pairs(ups, spans, ["format"], ("_us", "_ue"), ("_s", "_e")) \
@@ -50,15 +48,12 @@ def uploads_by_timespan(run_scopes: DataFrame, analyzers: DataFrame, uploads: Da
         .select("run_id", "upload_id", "format", "admit_action_id")
 
 
-def uploads_by_id(run_scopes: DataFrame, analyzers: DataFrame, uploads: DataFrame, actions: DataFrame,
-                  require_complete: bool = True) -> DataFrame:
+def uploads_by_id(run_scopes: DataFrame, analyzers: DataFrame, uploads: DataFrame, actions: DataFrame) -> DataFrame:
     """For upload-scoped runs, each listed upload (once) that passes the same guards."""
     runs = run_scopes.filter(F.coalesce(F.size("upload_ids"), F.lit(0)) > 0)
     listed = runs.select("run_id", "analyzer_id", F.col("max_action_id").alias("_bound"),
                          F.explode("upload_ids").alias("upload_id")).distinct()
-    ups = uploads
-    if require_complete:
-        ups = ups.filter(F.coalesce(F.col("complete"), F.lit(False)))
+    ups = uploads.filter("complete")
     cands = listed.join(ups.select("upload_id", "format"), "upload_id") \
         .join(analyzers.select("analyzer_id", F.explode("input_formats").alias("format")).distinct(),
               ["analyzer_id", "format"])
@@ -164,8 +159,7 @@ def load_run_uploads(run_scopes: DataFrame, analyzers: DataFrame, uploads: DataF
     without payload drop out; ``missing_payloads`` lists them.
     """
     runs = run_scopes.filter(scope_ok(run_scopes))
-    sel = uploads_by_timespan(runs, analyzers, uploads, actions, require_complete=False) \
-        .unionByName(uploads_by_id(runs, analyzers, uploads, actions, require_complete=False))
+    sel = uploads_by_timespan(runs, analyzers, uploads, actions).unionByName(uploads_by_id(runs, analyzers, uploads, actions))
     named = sel.select("run_id", "upload_id", "format", "admit_action_id").join(_named_payload_key(uploads), "upload_id")
     j = named.join(payloads, (named.path == payloads.path) & named.entry_key.eqNullSafe(payloads.entry_key))
     return j.select("run_id", "upload_id", named.path, "content",
@@ -175,26 +169,7 @@ def load_run_uploads(run_scopes: DataFrame, analyzers: DataFrame, uploads: DataF
 def missing_payloads(run_scopes, analyzers, uploads, actions, payloads) -> DataFrame:
     """Selected (run, upload) pairs whose payload is missing."""
     runs = run_scopes.filter(scope_ok(run_scopes))
-    sel = uploads_by_timespan(runs, analyzers, uploads, actions, require_complete=False) \
-        .unionByName(uploads_by_id(runs, analyzers, uploads, actions, require_complete=False))
+    sel = uploads_by_timespan(runs, analyzers, uploads, actions).unionByName(uploads_by_id(runs, analyzers, uploads, actions))
     named = sel.select("run_id", "upload_id").join(_named_payload_key(uploads), "upload_id")
     p = payloads.select("path", "entry_key")
     return named.join(p, (named.path == p.path) & named.entry_key.eqNullSafe(p.entry_key), "left_anti")
-
-
-def scan_binary_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole files below ``folder`` as payload rows (path, null entry_key, content)."""
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return df.select("path", F.lit(None).cast("string").alias("entry_key"), "content")
-
-
-def scan_sequence_files(spark: SparkSession, path: str) -> DataFrame:
-    """Entries of Hadoop SequenceFile containers as payload rows (path, UTF-8 key, bytes).
-
-    ``sequenceFile`` is the only reader of this container format, so this is the library's
-    one RDD use; the result is a DataFrame right away.
-    """
-    rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.BytesWritable")
-    df = spark.createDataFrame(rdd.map(lambda kv: (path, str(kv[0]), bytearray(kv[1]))),
-                               "path string, entry_key string, content binary")
-    return df

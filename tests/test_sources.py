@@ -1,30 +1,68 @@
-"""Raw payload readers: whole files and SequenceFile containers round-trip their bytes."""
+"""Raw files: only those that uploads name are opened, and every line is read as what it is."""
 
 from __future__ import annotations
 
-import hashlib
+import datetime as dt
 import os
 
-from obsledger.sources import uploads as up
-
-
-def test_binary_files_round_trip(spark, scratch_dir):
-    folder = os.path.join(scratch_dir, "files")
-    os.makedirs(os.path.join(folder, "2026", "03"))
-    blobs = {"a.ndjson": b'{"x": 1}\n{"x": 2}\n', "b.csv": b"time,rtt\n1,2", "c.bin": bytes(range(256))}
-    for name, data in blobs.items():
-        with open(os.path.join(folder, "2026", "03", name), "wb") as fh:
-            fh.write(data)
-    rows = up.payload_digests(up.scan_binary_files(spark, folder)).collect()
-    got = {r.path.rsplit("/", 1)[-1]: (r.n_bytes, r.sha256, r.entry_key) for r in rows}
-    assert got == {n: (len(d), hashlib.sha256(d).hexdigest(), None) for n, d in blobs.items()}
-    lines = {r.path.rsplit("/", 1)[-1]: r.n_lines for r in rows}
-    assert lines == {"a.ndjson": 2, "b.csv": 2, "c.bin": 2}
-
-
-def test_sequence_file_entries_round_trip(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "probe.seq")
-    entries = [(f"vp0-{i:04d}.ndjson", bytearray(f'{{"i": {i}}}\n'.encode() * (i + 1))) for i in range(5)]
-    spark.sparkContext.parallelize(entries, 2).saveAsSequenceFile(path)
-    got = {r.entry_key: bytes(r.content) for r in up.scan_sequence_files(spark, path).collect()}
-    assert got == {k: bytes(v) for k, v in entries}
+from obsledger.sources import raw_files
+
+UPLOADS = "upload_id string, path string, seq_key string, file_name string"
+# Lines made up for the tests: good, damaged and odd ones.
+GOOD = '{"time":"2026-03-02T10:00:00.5","sip":"10.0.0.1","dip":"10.0.0.2","port":443,"ok":true}'
+LINES = [GOOD, "", GOOD + "x", '{"time":"2026-03-02T10:00:01","sip":"a","dip":"b","port":"443","ok":1,"rtt_ms":2}', "time,sip,dip,rtt_ms",
+         "2026-03-02T10:00:02Z,a,b,1.5", "2026-03-02T10:00:02,a,b,x", "2026-03-02T10:00:02,a,b", '{"time":5,"sip":"a","dip":"b"}', "[1]",
+         '{"time":"10:00","sip":"a","dip":"b"}', '{"time":"2026-03-02","dip":"b"}', "{", GOOD]
+
+
+def when(second, micros=0):
+    return dt.datetime(2026, 3, 2, 10, 0, second, micros)
+
+
+MEASURED = [(1, when(0, 500_000), "10.0.0.1", "10.0.0.2", 443, True, None), (4, when(1), "a", "b", None, None, 2.0),
+            (6, when(2), "a", "b", None, None, 1.5), (14, when(0, 500_000), "10.0.0.1", "10.0.0.2", 443, True, None)]
+
+
+def put(path, data):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "wb") as f:
+        f.write(data)
+
+
+def container(spark, path, entries):
+    """A container of one file. Spark writes it as the only part of a folder."""
+    rows = [(key, bytearray(data)) for key, data in entries.items()]
+    spark.sparkContext.parallelize(rows, 1).saveAsSequenceFile(path + ".parts")
+    os.rename(path + ".parts/part-00000", path)
+
+
+def test_measurements_of_named_files(spark, scratch_dir):
+    root = f"{scratch_dir}/raw files"
+    data = "\n".join(LINES).encode()
+    put(f"{root}/day [1]/a.csv", data)
+    put(f"{root}/day [1]/unnamed.csv", data)
+    container(spark, f"{root}/c,1.seq", {"x": data, "y": b"\xff\xfe\n" + GOOD.encode(), "unnamed": data, "empty": b""})
+    rows = [("file", f"{root}/day [1]/a.csv", None, "a.csv"), ("again", f"{root}/day [1]/a.csv", None, "a.csv"),
+            ("other name", f"{root}/day [1]/a.csv", None, "b.csv"), ("entry", f"{root}/c,1.seq", "x", None),
+            ("garbage", f"{root}/c,1.seq", "y", None), ("empty", f"{root}/c,1.seq", "empty", None), ("no entry", f"{root}/c,1.seq", "z", None),
+            ("no file", f"{root}/day [1]/b.csv", None, "b.csv"), ("no folder", f"{root}/day 2/b.csv", None, "b.csv")]
+    found, missing = raw_files.extract_measurements(spark.createDataFrame(rows, UPLOADS), f"{scratch_dir}/out")
+    got = {}
+    for upload_id, *rest in sorted(map(tuple, found.collect())):
+        got.setdefault(upload_id, []).append(tuple(rest))
+    assert got == {"file": MEASURED, "again": MEASURED, "entry": MEASURED, "garbage": [(2, *MEASURED[0][1:])]}
+    assert {r.upload_id for r in missing.collect()} == {"other name", "no entry", "no file", "no folder"}
+
+
+def test_only_named_files_are_opened(spark, scratch_dir):
+    """A file that can't be read doesn't matter while no upload names it."""
+    put(f"{scratch_dir}/in/a.csv", GOOD.encode())
+    put(f"{scratch_dir}/in/broken.seq", b"not a container")
+    uploads = spark.createDataFrame([("a", f"{scratch_dir}/in/a.csv", None, "a.csv")], UPLOADS)
+    found, missing = raw_files.extract_measurements(uploads, f"{scratch_dir}/out")
+    assert found.count() == 1 and missing.count() == 0
+
+
+def test_no_uploads(spark, scratch_dir):
+    found, missing = raw_files.extract_measurements(spark.createDataFrame([], UPLOADS), f"{scratch_dir}/out")
+    assert found.count() == missing.count() == 0
