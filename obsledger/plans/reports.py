@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from obsledger.operators import analytics
+from obsledger.functions.json import json_text
+from obsledger.operators import analytics, breakage
 from obsledger.plans._common import tables
+from obsledger.sources import raw_files
 
 
 def current_condition_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -68,3 +71,17 @@ def payload_line_quality(spark: SparkSession, root: str) -> DataFrame:
 
     t = tables(spark, root)
     return quality(t.payloads, t.uploads)
+
+
+def compare_vantage_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Vantage points with their failed probes, and those to expect from what others see of the same targets."""
+    t = tables(spark, root)
+    uploads = raw_files.loadable_uploads(t.uploads, t.actions).withColumn("vantage", F.expr(json_text("extra", "vantage"))) \
+        .filter("vantage IS NOT NULL")
+    probes = breakage.probe_lines(uploads, t.payloads).select("vantage", "m.dip", "m.ok").filter("dip IS NOT NULL AND ok IS NOT NULL")
+    return breakage.compare_failures(probes)
+
+
+def locate_ecn_breakage(spark: SparkSession, root: str) -> DataFrame:
+    """Path elements that could explain broken ECN connectivity."""
+    return breakage.suspect_elements(tables(spark, root).observations)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsledger.operators import merge, store
+from obsledger.operators import audit, merge, store
 from obsledger.plans._common import tables
+from obsledger.session import new_run_dir
 
 
 def current_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -84,3 +85,31 @@ def commit_history(spark: SparkSession, root: str) -> DataFrame:
     """What every commit did to the store: rows added, revived and retired, per analyzer."""
     t = tables(spark, root)
     return store.commit_history(t.observations)
+
+
+def audit_store_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Every observation that breaks a rule of the store, with the rule."""
+    t = tables(spark, root)
+    return audit.broken_rules(t.observations, t.actions, t.analyzers)
+
+
+def commit_history_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Observations valid as of every committed run. Those with a history that no replay gives are written to a table."""
+    t = tables(spark, root)
+    audit.changed_histories(t.observations, t.actions).write.parquet(f"{new_run_dir(spark, 'replay')}/changed_histories")
+    return audit.committed_states(t.observations, t.actions)
+
+
+def changed_histories(spark: SparkSession, root: str) -> DataFrame:
+    """Observations whose stored history isn't what replaying their analyzer's runs gives."""
+    t = tables(spark, root)
+    return audit.changed_histories(t.observations, t.actions)
+
+
+def publish_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Current observations with their code and raw files, written as a dataset of its own and read back."""
+    t = tables(spark, root)
+    dataset = audit.with_lineage(t.observations, t.actions, t.uploads)
+    folder = new_run_dir(spark, "dataset")
+    dataset.write.parquet(folder)
+    return spark.read.schema(dataset.schema).parquet(folder)
