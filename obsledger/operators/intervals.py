@@ -241,6 +241,27 @@ def subtract_intervals(left: DataFrame, cutters: DataFrame, keys: Sequence[str],
         .selectExpr(*out_keys, f"_piece.s AS {s}", f"_piece.e AS {e}")
 
 
+def newest_cover(spans: DataFrame, keys: Sequence[str], value: str, start: str = "start", stop: str = "stop",
+                 bucket=None) -> DataFrame:
+    """The same time covered with the same greatest ``value`` everywhere, in few rows.
+
+    Spans are cut at the borders of time buckets, and of equal pieces only the one with the greatest value is
+    kept. Spans that cover a whole bucket become one row there, however many they are. Only the
+    buckets where a span begins or ends have pieces of their own for it.
+    """
+    src = valid_intervals(spans.select(*keys, start, stop, value), start, stop)
+    is_time = _is_time(src, start)
+    width = _width(src, start, bucket)
+    s, e = q(start), q(stop)
+
+    def border(n: str) -> str:
+        return f"timestamp_micros({n} * {width})" if is_time else f"{n} * {width}"
+
+    pieces = _bucketed(src, start, stop, width).selectExpr(
+        *[q(k) for k in keys], f"greatest({s}, {border('_b')}) AS {s}", f"least({e}, {border('(_b + 1)')}) AS {e}", q(value))
+    return pieces.groupBy(*keys, start, stop).agg(F.max(value).alias(value))
+
+
 def touching_islands(islands: DataFrame, probes: DataFrame, keys: Sequence[str], start: str = "start",
                      stop: str = "stop", bucket=None) -> DataFrame:
     """Distinct islands that overlap or touch at least one probe interval, returned whole."""

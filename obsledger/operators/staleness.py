@@ -90,16 +90,20 @@ def stale_pieces(actions: DataFrame, analyzers: DataFrame, order: str = "log",
     its inputs. Late inputs are never dropped: an input logged after a run over its time is
     not cut by that run. The pieces are not merged yet. ``inputs`` may pass the analyzers'
     input actions when the caller has them already.
+
+    Of inputs with the same span only the newest matters, and of runs over the same time only the one that
+    saw most. So what is joined doesn't grow with the number of times that old data were marked or run again.
     """
     timed = analyzers.filter("NOT coalesce(direct, false)")
     if inputs is None:
         inputs = input_actions(actions, timed, exclude_own_runs=(order == "snapshot"))
-    in_spans = iv.explode_spans(inputs, "timespans", ["analyzer_id", "action_id"])
+    in_spans = iv.explode_spans(inputs, "timespans", ["analyzer_id", "action_id"]) \
+        .groupBy("analyzer_id", "start", "stop").agg(F.max("action_id").alias("action_id"))
     runs = current_code_runs(actions, timed)
     bound = "action_id" if order == "log" else "max_action_id"
     run_spans = iv.explode_spans(runs.selectExpr("analyzer_id", f"{bound} AS _bound", "timespans"),
                                  "timespans", ["analyzer_id", "_bound"])
-    return iv.subtract_intervals(in_spans, run_spans, ["analyzer_id"], ["action_id"],
+    return iv.subtract_intervals(in_spans, iv.newest_cover(run_spans, ["analyzer_id"], "_bound"), ["analyzer_id"], ["action_id"],
                                  condition="_bound >= action_id")
 
 

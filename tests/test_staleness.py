@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+from obsledger.operators import intervals as iv
 from obsledger.operators import staleness as st
 from obsledger.sources.tables import SCHEMAS
 
@@ -56,25 +58,58 @@ def test_inputs_are_stale_and_merge(spark):
     assert st.high_water_mark(two, an).first().mark == 2
 
 
-def test_seventeen_action_log(spark):
-    """Inputs are upstream runs of type0; runs of the analyzer clear what they covered."""
-    an = analyzers(spark, [reader(formats=(), types=("type0",))])
-
-    def inp(i, s, e):
-        return action(i, "analyze", [(s, e)], None, None, ["type0"], "up", 50, ("u", "x"))
-
-    def run(i, s, e):
-        return action(i, "analyze", [(s, e)], None, None, ["out"], "an", 75)
-
-    jul18, jul19_23, jul19_01 = D(2016, 7, 18), D(2016, 7, 19, 23), D(2016, 7, 19, 1)
-    e70a, e70b = D(1970, 1, 14, 11, 58, 0, 64000), D(1970, 1, 14, 17, 13, 13, 64000)
-    entries = [inp(60, jul18, jul19_23), inp(61, jul18, jul19_23), inp(62, jul18, jul19_01), inp(63, e70a, e70b),
-               inp(64, day(29), day(30)), inp(65, day(29), day(30)), inp(67, day(12), day(13))]
-    entries += [inp(i, day(28), day(29)) for i in (66, 69, 71, 73, 75, 82)]
-    entries += [run(78, jul18, jul19_23), run(79, e70a, e70b), run(80, day(28), day(30)), run(81, day(12), day(13))]
-    acts = log(spark, entries)
-    assert spans(st.stale_timespans(acts, an)) == [(day(28), day(29))]
-    assert st.high_water_mark(acts, an).first().mark == 82
+def test_late_input_reruns_and_a_clock_that_was_never_set(spark):
+    """A probe without a set clock reported 1999. Its time was run once; March was run twice, then got late data."""
+    an = analyzers(spark, [reader()])
+    early = (D(1999, 12, 31, 23, 59, 59, 500), D(2000, 1, 1))
+    march = [(D(2026, 3, n), D(2026, 3, n + 1)) for n in range(1, 6)]
+
+    def run(i, start, stop):
+        return action(i, "analyze", [(start, stop)], None, None, ["out"], "an", i - 1)
+
+    entries = [action(3 * n, "upload", [span], [f"u{n}"], ["format0"]) for n, span in enumerate([early, *march])]
+    entries += [run(20, *early), run(21, march[0][0], march[4][1]), run(22, march[1][0], march[2][1])]
+    late = (D(2026, 3, 2, 22), D(2026, 3, 3, 2))
+    acts = log(spark, [*entries, action(30, "upload", [late], ["late"], ["format0"])])
+    assert spans(st.stale_timespans(acts, an)) == [late]
+    assert st.high_water_mark(acts, an).first().mark == 30
+    acts = log(spark, [*entries, action(30, "upload", [late], ["late"], ["format0"]), run(31, D(2026, 3, 3), D(2026, 3, 4))])
+    assert spans(st.stale_timespans(acts, an)) == [(late[0], D(2026, 3, 3))]
+
+
+def test_random_logs_against_a_model_of_single_points(spark):
+    """At any time, input is stale if it is newer than what every run over that time saw."""
+    rng = random.Random(6)
+    hour = dt.timedelta(hours=1)
+    readers, entries, points = [], [], {}
+    for n in range(12):
+        readers.append(reader(f"an{n}", formats=(f"f{n}",)))
+        own = []
+        for k in range(rng.randint(5, 60)):
+            start = rng.randint(0, 140)
+            stop = start + rng.choice([1, 2, 5, 24, 30, 100])
+            own.append((1000 * n + k, rng.random() < 0.4, start, stop))
+        for i, is_run, start, stop in own:
+            span = [(day(1) + start * hour, day(1) + stop * hour)]
+            entries.append(action(i, "analyze", span, None, None, ["out"], f"an{n}", i) if is_run
+                           else action(i, "upload", span, [f"u{i}"], [f"f{n}"]))
+        points[f"an{n}"] = {h for h in range(260) if max([i for i, r, a, b in own if not r and a <= h < b], default=-1)
+                            > max([i for i, r, a, b in own if r and a <= h < b], default=-1)}
+    got = {name: set() for name in points}
+    for r in st.stale_timespans(log(spark, entries), analyzers(spark, readers)).collect():
+        hours = range(int((r.start - day(1)) / hour), int((r.stop - day(1)) / hour))
+        assert not got[r.analyzer_id] & {*hours}
+        got[r.analyzer_id] |= {*hours}
+    assert got == points
+
+
+def test_runs_over_the_same_time_are_joined_once(spark):
+    """A hundred reruns of a month leave one row for each day, apart from the days where they begin and end."""
+    runs = spark.range(100).selectExpr("'an' AS k", "id AS bound", "timestamp'2026-03-01 00:30:00' + make_dt_interval(0, 0, CAST(id AS INT)) AS start",
+                                       "timestamp'2026-03-31 12:00:00' + make_dt_interval(0, 0, CAST(id AS INT)) AS stop")
+    cover = iv.newest_cover(runs, ["k"], "bound")
+    assert cover.count() == 100 + 29 + 100
+    assert {r.bound for r in cover.filter("start = timestamp'2026-03-09'").collect()} == {99}
 
 
 def test_code_change_hides_older_runs(spark):
