@@ -262,6 +262,33 @@ def newest_cover(spans: DataFrame, keys: Sequence[str], value: str, start: str =
     return pieces.groupBy(*keys, start, stop).agg(F.max(value).alias(value))
 
 
+def nearest_times(rows: DataFrame, keys: Sequence[str], time: str, marks: dict[str, str], bucket: _dt.timedelta = DAY) -> DataFrame:
+    """Add the nearest times at which rows with equal ``keys`` carry a mark.
+
+    ``marks`` names conditions (SQL text). For each name, ``<name>_before`` is the latest time of a row that fulfils
+    it at or before the row's own time, and ``<name>_after`` the earliest at or after it. Null keys are equal.
+
+    Rows are ordered inside time buckets only. What earlier and later buckets hold is carried over by one
+    summary row per bucket, so no task orders the whole history of one key.
+    """
+    width = _width(rows, time, bucket)
+    t, by = q(time), ", ".join(map(q, keys))
+    out = rows.selectExpr("*", f"floor({_ordinal_sql(True, time)} / {width}) AS _b",
+                          *[f"CASE WHEN {condition} THEN {t} END AS {q('_at_' + name)}" for name, condition in marks.items()])
+    carried = out.groupBy(*keys, "_b").agg(*[F.expr(f"{f}({q('_at_' + name)})").alias(f"_{f}_{name}") for name in marks for f in ("max", "min")])
+    earlier = f"OVER (PARTITION BY {by} ORDER BY _b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    later = f"OVER (PARTITION BY {by} ORDER BY _b ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
+    carried = carried.selectExpr(*[f"{q(k)} AS {q('_k_' + k)}" for k in keys], "_b AS _kb", *[
+        x for name in marks for x in (f"max({q('_max_' + name)}) {earlier} AS {q('_last_' + name)}",
+                                      f"min({q('_min_' + name)}) {later} AS {q('_next_' + name)}")])
+    same = F.expr(" AND ".join(["_b <=> _kb", *[f"{q(k)} <=> {q('_k_' + k)}" for k in keys]]))
+    upto = f"OVER (PARTITION BY {by}, _b ORDER BY {t} RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    onward = f"OVER (PARTITION BY {by}, _b ORDER BY {t} RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
+    return out.join(carried, same).selectExpr(*map(q, rows.columns), *[
+        x for name in marks for x in (f"coalesce(max({q('_at_' + name)}) {upto}, {q('_last_' + name)}) AS {q(name + '_before')}",
+                                      f"coalesce(min({q('_at_' + name)}) {onward}, {q('_next_' + name)}) AS {q(name + '_after')}")])
+
+
 def touching_islands(islands: DataFrame, probes: DataFrame, keys: Sequence[str], start: str = "start",
                      stop: str = "stop", bucket=None) -> DataFrame:
     """Distinct islands that overlap or touch at least one probe interval, returned whole."""

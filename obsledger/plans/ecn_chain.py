@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from obsledger.operators import intervals as iv
 from obsledger.operators import staleness as st
-from obsledger.operators.breakage import probe_lines
 from obsledger.session import new_run_dir
 from obsledger.sources.ledger import STATE_SCHEMAS, Ledger
+from obsledger.sources.raw_files import probe_lines
 
 FORMAT = "ecn-probe-ndjson"
 PROBES, DAYS = "ecn-probes", "ecn-days"

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from obsledger.operators import ingest, validation
 from obsledger.plans._common import tables
+from obsledger.session import new_run_dir
 from obsledger.sources import uploads as up
+from obsledger.sources.tables import table_path
 
 # Default predicate of ``uploads_where``: one format and one campaign.
 WHERE_FORMAT = "ecn-probe-ndjson"
@@ -103,3 +105,14 @@ def run_input_volume(spark: SparkSession, root: str) -> DataFrame:
     loaded = up.load_run_uploads(t.run_scopes, t.analyzers, t.uploads, t.actions, t.payloads)
     return loaded.groupBy("run_id", "format").agg(F.count(F.lit(1)).alias("n_uploads"),
                                                   F.sum("n_bytes").cast("long").alias("n_bytes"))
+
+
+def repair_upload_times(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected time ranges of uploads. All uploads are written with them, as a table that admission and loading can read."""
+    t = tables(spark, root)
+    times = up.corrected_times(t.uploads, t.payloads).checkpoint()
+    kept = t.uploads.join(times, "upload_id", "left_anti")
+    corrected = t.uploads.drop("start_time", "stop_time").join(times, "upload_id").select(*kept.columns)
+    kept.unionByName(corrected).write.parquet(table_path(new_run_dir(spark, "upload-times"), "uploads"))
+    ready = ingest.admissible_uploads(corrected, t.actions)
+    return times.join(ready.select("upload_id", F.lit(True).alias("admissible")), "upload_id", "left").na.fill(False, ["admissible"])

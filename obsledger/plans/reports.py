@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,10 +80,40 @@ def compare_vantage_failures(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     uploads = raw_files.loadable_uploads(t.uploads, t.actions).withColumn("vantage", F.expr(json_text("extra", "vantage"))) \
         .filter("vantage IS NOT NULL")
-    probes = breakage.probe_lines(uploads, t.payloads).select("vantage", "m.dip", "m.ok").filter("dip IS NOT NULL AND ok IS NOT NULL")
+    probes = raw_files.probe_lines(uploads, t.payloads).select("vantage", "m.dip", "m.ok").filter("dip IS NOT NULL AND ok IS NOT NULL")
     return breakage.compare_failures(probes)
 
 
 def locate_ecn_breakage(spark: SparkSession, root: str) -> DataFrame:
     """Path elements that could explain broken ECN connectivity."""
     return breakage.suspect_elements(tables(spark, root).observations)
+
+
+def find_ecn_outages(spark: SparkSession, root: str) -> DataFrame:
+    """When ECN connectivity to each target broke, and when it recovered."""
+    return breakage.outages(tables(spark, root).observations)
+
+
+def classify_failed_ecn_probes(spark: SparkSession, root: str) -> DataFrame:
+    """Failed ECN probes, told apart by what all measurements saw of the target within a day."""
+    t = tables(spark, root)
+    uploads = raw_files.loadable_uploads(t.uploads, t.actions).select("upload_id", "path", "seq_key", "format")
+    # Whatever has a round-trip time reached its target.
+    lines = raw_files.probe_lines(uploads, t.payloads, lambda line: raw_files.measurement(line, ok_of_times="true"))
+    found = lines.select("upload_id", "line_no", "format", "m.time", "m.dip", "m.ok").filter("ok IS NOT NULL")
+    return breakage.classify_failures(found, "ecn-probe-ndjson")
+
+
+def correlate_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Conditions that occur together on the same targets and days, with their lift over chance."""
+    t = tables(spark, root)
+    return breakage.correlated_conditions(t.observations, t.analyzers)
+
+
+def preview_chosen_analyzer(spark: SparkSession, root: str, analyzer_id: str = "an-ecn-campaign-main",
+                            spans: Sequence[tuple[str, str]] = (("2026-03-09", "2026-03-16"), ("2026-03-20", "2026-03-23"))) -> DataFrame:
+    """What an ECN probe analyzer makes of its uploads, and why a commit over ``spans`` would reject a result. Nothing is stored."""
+    t = tables(spark, root)
+    chosen = t.analyzers.filter(F.col("analyzer_id") == analyzer_id).selectExpr("explode(array_distinct(input_formats)) AS format", "output_types")
+    uploads = raw_files.loadable_uploads(t.uploads, t.actions).join(chosen, "format").select("upload_id", "path", "seq_key", "output_types")
+    return breakage.preview_results(raw_files.probe_lines(uploads, t.payloads), spans)

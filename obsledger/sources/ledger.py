@@ -7,6 +7,7 @@ shared by the cluster, holds everything the writing jobs add:
 ========================  =====================================================================
 ``actions/``              appended log entries; one ``batch=<label>`` folder per writing batch
 ``arrivals/``             by how much the ids of log entries from outside were raised, by batch
+``validity_requests/``    requests that jobs added to the delivered ones
 ``upload_validity/``      ``(upload_id, action_id, valid)`` for every admission and marking
 ``ecn_probes/``           probes of the ECN chain, ``ecn_probe_history/`` the validity changes of their
                           uploads, ``ecn_days/`` every change of a target's daily condition
@@ -71,6 +72,7 @@ STATE_SCHEMAS = {
     "observations": NEW_OBSERVATION,
     "observation_versions": VERSION,
     "quarantine": QUARANTINE,
+    "validity_requests": SCHEMAS["validity_requests"],
     "skipped_requests": T.StructType(SCHEMAS["validity_requests"].fields + [T.StructField("reason", T.StringType())]),
     "applied_requests": T.StructType([
         T.StructField("request_id", T.LongType()), T.StructField("action_id", T.LongType()),
@@ -152,6 +154,10 @@ class Ledger:
             return appended
         return self.base("actions").select(*cols).unionByName(appended)
 
+    def requests(self) -> DataFrame:
+        """All validity requests: delivered ones, and those that jobs added."""
+        return self.base("validity_requests").unionByName(self.state("validity_requests"))
+
     def committed_ids(self) -> DataFrame:
         return self.actions().filter(F.col("action") == "analyze").select("action_id")
 

@@ -10,6 +10,8 @@ scan of files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,18 +117,30 @@ def _time(text: str) -> str:
     return f"CASE WHEN {text} RLIKE '^ *[0-9]{{4}}-' THEN try_to_timestamp({text}) END"
 
 
-def measurement(line: str) -> Column:
+def measurement(line: str, ok_of_times: str = "CAST(NULL AS BOOLEAN)") -> Column:
     """A line as a struct of MEASUREMENT, null if it holds none.
 
     A measurement is a JSON object with texts ``time``, ``sip`` and ``dip``, or four fields ``time,sip,dip,rtt_ms``.
+    The latter have ``ok_of_times`` as their ``ok``.
     """
     cells = (f"named_struct('time', {_time('c[0]')}, 'sip', c[1], 'dip', c[2], 'port', CAST(NULL AS BIGINT), "
-             "'ok', CAST(NULL AS BOOLEAN), 'rtt_ms', try_cast(c[3] AS DOUBLE))")
+             f"'ok', {ok_of_times}, 'rtt_ms', try_cast(c[3] AS DOUBLE))")
     csv = f"transform(array(split({line}, ',')), c -> CASE WHEN size(c) = 4 AND c[3] RLIKE '{_NUMBER}' THEN {cells} END)[0]"
     return F.expr(f"transform(array(CASE WHEN ltrim({line}) LIKE '{{%' THEN {probe_record(line)} ELSE {csv} END), "
                   "m -> CASE WHEN m.time IS NOT NULL AND m.sip IS NOT NULL AND m.dip IS NOT NULL THEN m END)[0]")
 
 
+def probe_lines(uploads: DataFrame, payloads: DataFrame, parse: Callable[[str], Column] = lambda line: F.expr(probe_record(line))) -> DataFrame:
+    """The columns of ``uploads``, line_no (from 1) and ``m``, what ``parse`` makes of each payload line of theirs.
+
+    By default ``m`` holds the parts of a JSON object. Lines that give null are left out.
+    """
+    named = (uploads["path"] == payloads["path"]) & uploads["seq_key"].eqNullSafe(payloads["entry_key"])
+    return uploads.join(payloads.select("path", "entry_key", "content"), named) \
+        .select(uploads["*"], F.expr(f"posexplode(split({TEXT}, '\\n')) AS (line_no, line)")) \
+        .withColumns({"m": parse("line"), "line_no": F.col("line_no") + F.lit(1).cast("long")}).drop("line").filter("m IS NOT NULL")
+
+
 def parse_contents(contents: DataFrame) -> DataFrame:
     """file, entry_key, line_no (from 1) and the parts of every measurement.
 

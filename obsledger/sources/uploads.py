@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from obsledger.operators import intervals as iv
 from obsledger.operators import staleness as st
+from obsledger.sources.raw_files import measurement, probe_lines
 
 
 def _run_formats(runs: DataFrame, analyzers: DataFrame) -> DataFrame:
@@ -173,3 +174,26 @@ def missing_payloads(run_scopes, analyzers, uploads, actions, payloads) -> DataF
     named = sel.select("run_id", "upload_id").join(_named_payload_key(uploads), "upload_id")
     p = payloads.select("path", "entry_key")
     return named.join(p, (named.path == p.path) & named.entry_key.eqNullSafe(p.entry_key), "left_anti")
+
+
+def corrected_times(uploads: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Uploads whose time range is missing or leaves out some of their measurements: upload_id, start_time, stop_time.
+
+    The new range is the smallest that holds the old bounds and all times measured. Uploads without measurements are left alone.
+    """
+    lines = probe_lines(uploads.filter("complete").select("upload_id", "path", "seq_key"), payloads, measurement)
+    measured = lines.groupBy("upload_id").agg(F.min("m.time").alias("_first"), F.max("m.time").alias("_last"))
+    return uploads.select("upload_id", F.col("start_time").alias("_s"), F.col("stop_time").alias("_e")).join(measured, "upload_id") \
+        .selectExpr("upload_id", "least(_s, _e, _first) AS start_time", "greatest(_s, _e, _last) AS stop_time", "_s", "_e") \
+        .filter("NOT (_s <=> start_time AND _e <=> stop_time)").drop("_s", "_e")
+
+
+def repeated_uploads(uploads: DataFrame, actions: DataFrame) -> DataFrame:
+    """Valid uploads of bytes that an earlier admitted one already names in the same format: upload_id, kept_upload_id."""
+    state = st.upload_state(actions).filter("valid").select("upload_id", "admit_action_id")
+    valid = uploads.filter("complete AND format IS NOT NULL").join(state, "upload_id") \
+        .selectExpr("upload_id", "struct(path, seq_key, format) AS _bytes", "admit_action_id")
+    first = valid.groupBy("_bytes").agg(F.min(F.struct("admit_action_id", "upload_id"))["upload_id"].alias("kept_upload_id"), F.count("*").alias("_n")) \
+        .filter("_n > 1").select(F.col("_bytes").alias("_same"), "kept_upload_id")
+    return valid.join(first, F.col("_bytes").eqNullSafe(F.col("_same"))).filter("upload_id <> kept_upload_id") \
+        .select("upload_id", "kept_upload_id")

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from obsledger.operators import audit, breakage
-from obsledger.plans import ecn_chain
+from obsledger.plans import ecn_chain, jobs
 from obsledger.sources.ledger import Ledger
 from obsledger.sources.tables import SCHEMAS, read_table
 
@@ -116,3 +116,31 @@ def test_portions_of_the_log_do_not_matter(spark, data_dir, scratch_dir):
         assert len({r.action_id for r in entries}) == len(entries) > log.count()
         assert all(r.max_action_id == r.action_id - 1 and r.timespans for r in entries if r.action == "analyze")
     assert results[0] == results[1] != []
+
+
+def test_outages_end_with_a_working_observation(store):
+    broken, works = ["ecn.connectivity.broken"], ["ecn.connectivity.works"]
+    # Hours at which one target was seen, over several days; at 30 it was seen both ways.
+    seen = [(0, broken, "s1"), (1, broken, "s1"), (20, works, "s1"), (26, broken, "s1"), (30, broken, "s2"), (30, works, "s1"),
+            (31, broken, "s2"), (80, broken, None), (80, broken, "s1")]
+    rows = [observation(str(n), conditions=c, time=T0 + hour * HOUR, path=[source, "t"]) for n, (hour, c, source) in enumerate(seen)]
+    got = {tuple(r) for r in breakage.outages(store([*rows, observation("hidden", conditions=broken, path=["s", "*"])])[0]).collect()}
+    at = {h: T0 + h * HOUR for h, *_ in seen}
+    assert got == {("t", at[0], at[1], None, at[20], 2, 1), ("t", at[26], at[26], at[20], at[30], 1, 1),
+                   ("t", at[31], at[80], at[30], None, 3, 2)}
+
+
+def test_retracting_repeats_leaves_none(spark, scratch_dir):
+    names = [("a", "/f", "k", "x"), ("b", "/f", "k", "x"), ("c", "/f", None, "x"), ("d", "/f", None, "x"), ("e", "/f", "k", "y"), ("f", "/f", "k", None),
+             ("g", "/f", "k", None)]
+    tables = {"uploads": [(u, path, key, None, True, T0, kind, T0, T0, None) for u, path, key, kind in names],
+              "actions": [action(10 - n, "upload", SPAN, [u[0]], [u[3]]) for n, u in enumerate(names)],
+              "validity_requests": [(4, "c", None, T0)]}
+    for name in ("uploads", "actions", "validity_requests"):
+        spark.createDataFrame(tables[name], SCHEMAS[name]).write.parquet(f"{scratch_dir}/base/{name}.parquet")
+    ledger = Ledger(spark, f"{scratch_dir}/base", f"{scratch_dir}/state")
+    made = jobs.retract_repeats(ledger).collect()
+    assert {(r.upload_id, r.kept_upload_id, r.valid) for r in made} == {("a", "b", False), ("c", "d", False)}
+    assert {r.request_id for r in made} == {5, 6}
+    assert jobs.apply_requests(ledger).count() == 2
+    assert jobs.retract_repeats(ledger).count() == 0
