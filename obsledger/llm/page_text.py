@@ -26,6 +26,8 @@ from obsledger.functions.sequence import dense_sequence
 from obsledger.llm.text import text_blocks
 
 TEMPLATE, OPEN, ARTICLE = 0, 1, 2
+#: Places in an element that only its name marks as template, and articles in there. ``page_lines`` decides on them.
+NAMED, INNER = 3, 4
 
 #: Different pages of a host from which on lines that most of them have in their articles are template lines.
 HOST_PAGES = 10
@@ -37,13 +39,19 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
                    "sub sup time tt u var".split())
 #: Elements whose content is never part of an article.
 ASIDE = frozenset("head title script style noscript template iframe object svg math canvas audio video nav footer "
-                  "aside form button select textarea dialog menu".split())
-#: Words in an element's class, id or role that say the same.
+                  "aside button select textarea dialog menu".split())
+#: Elements that hold the whole page or its text, whatever their class says.
+FRAMES = frozenset("html body main article".split())
+#: Words in an element's class, id or role that mark it as template.
 ASIDE_NAMES = frozenset("ad ads advert advertisement sponsored promo banner cookie cookies consent notice popup modal "
                         "sidebar menu nav navbar navigation breadcrumb breadcrumbs header footer comment comments "
                         "respond share social related newsletter subscribe search login contentinfo complementary".split())
 
 
+#: Those of them that mark what readers wrote. Each comment may be an article in the markup.
+COMMENT_NAMES = frozenset("comment comments respond".split())
+
+
 class LineParser(HTMLParser):
     """Collects a page's lines of text, each with the kind of place where it stands."""
 
@@ -63,10 +71,13 @@ class LineParser(HTMLParser):
         place = self._open[-1][1]
         names = {n for key, value in attrs if key in ("class", "id", "role") and value
                  for n in re.split(r"[^a-z]+", value.lower())}
-        if tag in ASIDE or names & ASIDE_NAMES or tag == "header" and place != ARTICLE:
+        named = tag == "form" or names & ASIDE_NAMES and tag not in FRAMES and tag not in INLINE
+        if tag in ASIDE or tag == "header" and place != ARTICLE or names & COMMENT_NAMES and tag not in FRAMES:
             place = TEMPLATE
-        elif place == OPEN and (tag in ("article", "main") or "main" in names and "role" in dict(attrs)):
-            place = ARTICLE
+        elif named:
+            place = {OPEN: NAMED, ARTICLE: TEMPLATE, INNER: TEMPLATE}.get(place, place)
+        elif place in (OPEN, NAMED) and (tag in ("article", "main") or "main" in names and "role" in dict(attrs)):
+            place = ARTICLE if place == OPEN else INNER
         if tag in INLINE and place != self._open[-1][1]:
             self.end_line()
         self._open.append((tag, place))
@@ -98,11 +109,18 @@ class LineParser(HTMLParser):
 
 
 def page_lines(html: str) -> list[tuple[int, str]]:
+    """Lines of a page, each in a template part, in open text or in the article.
+
+    Names of elements can mislead: a class like ``header-fixed`` may be on what holds the whole page. So an article
+    in such an element is the page's, if there is no other. Where all text is in such elements, it is open text.
+    """
     parser = LineParser()
     parser.feed(html)
     parser.close()
     parser.end_line()
-    return parser.lines
+    found = {place for place, _ in parser.lines}
+    means = {NAMED: TEMPLATE if found & {OPEN, ARTICLE, INNER} else OPEN, INNER: TEMPLATE if ARTICLE in found else ARTICLE}
+    return [(means.get(place, place), line) for place, line in parser.lines]
 
 
 def common_lines(a: list[int], b: list[int]) -> set[int]:

@@ -101,3 +101,17 @@ def test_every_participant_is_the_assistant_once(spark):
     assert said(got[1, "ann"]) == ["Hi<|end|>", "<|end|>", "<|end|>"] and said(got[1, "bob"]) == ["Hé<|end|>"]
     assert "<|user name=bob|>" in got[1, "ann"].text and "<|system|>\nFrame" in got[1, "bob"].text
     assert rotate_perspectives(turns.limit(0)).count() == 0
+
+
+def test_articles_are_found_in_misleadingly_named_elements(spark):
+    layouts = {
+        '<body class="no-sidebar"><p>Whole page.</p></body>': "Whole page.",
+        '<div class="header-fixed"><p>All in one.</p></div>': "All in one.",
+        '<article class="post comments-open"><p>Open to comments.</p></article>': "Open to comments.",
+        '<form><div>Menu</div><main><p>Within a form.</p></main></form>': "Within a form.",
+        '<article>A <span class="share">shared</span> word.</article>': "A shared word.",
+        '<article>Text.<div class="comments"><article class="comment">Reply</article></div></article>'
+        '<div class="related"><article>Teaser</article></div>': "Text.",
+    }
+    pages = spark.createDataFrame([(n, f"http://{n}.test/", html) for n, html in enumerate(layouts)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == dict(enumerate(layouts.values()))
