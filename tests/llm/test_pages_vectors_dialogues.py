@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from corpus import prose
 from obsledger.llm.chat import rotate_perspectives
 from obsledger.llm.page_text import common_lines, extract_text
-from obsledger.llm.vector_search import nearest_vectors, visit_cells
+from obsledger.llm.vector_search import best_of_each, nearest_vectors, visit_cells
 
 
 def test_lines_shared_with_the_neighbour_go(spark):
@@ -83,12 +83,26 @@ def test_most_true_neighbours_are_found(spark):
     assert nearest_vectors(vectors.filter("vec_id < 3"), F.col("vec_id") % 20 == 0).count() == 2
 
 
-def test_cells_come_in_order_of_summed_distance():
+def test_neighbours_are_found_among_vectors_of_all_lengths(spark):
+    rng = np.random.default_rng(6)
+    v = rng.normal(size=(3000, 24)) * rng.lognormal(0, 1.5, (3000, 1))
+    vectors = spark.createDataFrame([(n, x.tolist()) for n, x in enumerate(v)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in nearest_vectors(vectors, F.col("vec_id") % 20 == 0, k=10).collect()}
+    true = {(q, int(n)) for q in range(0, 3000, 20) for n in [n for n in np.argsort(-(v @ v[q])) if n != q][:10]}
+    assert len(got) == len(true) and len(got & true) / len(true) > 0.95
+
+
+def test_best_scores_take_the_first_of_equal_ones():
+    scores = np.array([[1.0, 3, 3, 3, 2], [-np.inf, 1, -np.inf, -np.inf, -np.inf], [0, 0, 0, 0, 0]])
+    assert [*zip(*(x.tolist() for x in best_of_each(scores, 2)))] == [(0, 1), (0, 2), (1, 1), (2, 0), (2, 1)]
+
+
+def test_cells_come_in_order_of_summed_ratings():
     rng = np.random.default_rng(4)
     a, b = rng.random(6), rng.random(6)
     cells = visit_cells(a, b, np.ones((6, 6)), 36)
     sums = [a[i] + b[j] for i, j in cells]
-    assert len({*cells}) == 36 and sums == sorted(sums)
+    assert len({*cells}) == 36 and sums == sorted(sums, reverse=True)
 
 
 def test_every_participant_is_the_assistant_once(spark):
