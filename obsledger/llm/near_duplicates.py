@@ -5,10 +5,11 @@ values of a signature, the least and the greatest, so half the permutations do.
 signature are grouped to bands, and documents that agree in a band are compared.
 
 A band may be shared by any number of documents, so its members aren't paired with each
-other. Texts with the same set of shingles are one node. The members of a band are first
-compared with one of them: the one with most company in all its bands, as a rule the text
-that the others are copied from. Only members that are still apart from the rest after that
-are compared with the others.
+other. Texts with the same set of shingles are one node. Each band has a centre: the member
+with most company in all its bands, as a rule the text that the others are copied from. A node
+is first compared with the centre that has most company of all it meets, then with the centres
+that this has not linked it to. Only members that are still apart from the rest after that are
+compared with the others.
 
 A passage that very many texts share can bring them together in a band without making them
 alike. Members of such crowded bands are compared only if they share one of their rarest
@@ -183,9 +184,9 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
         .filter("size > 1").groupBy("size", "sum").agg(F.min("band").alias("band"))  # bands with the same members count once
     members = banded.join(shared.select("band", "size"), "band").checkpoint()
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
-    centres = members.join(company, "node").groupBy("band").agg(F.max(F.struct("company", "node"))["node"].alias("centre"))
-    pairs = members.join(centres, "band").filter("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")) \
-        .distinct()
+    centres = members.join(company, "node").groupBy("band").agg(F.max(F.struct("company", "node")).alias("centre"))
+    met = members.join(centres, "band").filter("node <> centre.node")
+    nearest = met.groupBy("node").agg(F.max("centre")["node"].alias("b")).withColumnRenamed("node", "a")
     rows = members.select("node").distinct().join(nodes, "node").select("node", "row._id", "row._hash")
     shingles = docs.select("text", *row_identity()).join(rows, ["_id", "_hash"]).select("node", "text") \
         .mapInArrow(sets, "node binary, shingles binary").checkpoint()
@@ -194,12 +195,16 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
         return pairs.join(shingles.toDF("a", "a_set"), "a").join(shingles.toDF("b", "b_set"), "b") \
             .mapInArrow(confirmed, "a binary, b binary").checkpoint()
 
-    first = links(pairs)
+    close = links(nearest)
+    hubs = [close.toDF(node, f"{node}_hub") for node in "ab"]
+    further = met.selectExpr("node AS a", "centre.node AS b").distinct().join(nearest, ["a", "b"], "left_anti") \
+        .join(hubs[0], "a", "left").join(hubs[1], "b", "left").filter("coalesce(a_hub, a) <> coalesce(b_hub, b)").select("a", "b")
+    first = close.union(links(further))
     roots = connected_components(first)
 
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = placed.filter("size > 2").join(centres, "band").groupBy("band").agg(
-        F.count_distinct("root").alias("roots"), F.max(F.when(F.col("node") == F.col("centre"), F.col("root"))).alias("main"),
+        F.count_distinct("root").alias("roots"), F.max(F.when(F.col("node") == F.col("centre.node"), F.col("root"))).alias("main"),
         F.max("size").alias("members")).filter("roots > 1").checkpoint()
     columns = ["band", "node", "root", "shingles"]
     held = placed.join(split.filter(F.col("members") <= CROWD), "band").join(shingles, "node")
