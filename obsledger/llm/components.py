@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsledger.llm.scratch import Scratch
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``root``, the smallest node reachable, for every node in ``links`` (a, b).
 
     Rounds of two steps bring all nodes of a component next to its smallest one: first every
     node's larger neighbours are linked to its smallest neighbour, then its smaller ones are.
     Both aggregate by node without gathering neighbours, and the number of rounds grows with
-    the logarithm of a component's size. Each round is written to the checkpoint folder.
+    the logarithm of a component's size. Each round is written to ``scratch`` and replaces the
+    one before.
     """
     def linked_to_least(edges: DataFrame) -> DataFrame:
         least = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         return edges.join(least, "a")
 
-    links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")) \
-        .distinct().checkpoint()
+    links = scratch.write(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                          .distinct())
     before = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -30,5 +33,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         large = linked_to_least(both).filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         small = linked_to_least(large)
-        links = small.select(F.col("b").alias("x"), "least").union(small.select("a", "least")).toDF("a", "b") \
-            .filter("a <> b").distinct().checkpoint()
+        last, links = links, scratch.write(small.select(F.col("b").alias("x"), "least").union(small.select("a", "least"))
+                                           .toDF("a", "b").filter("a <> b").distinct())
+        scratch.delete(last)

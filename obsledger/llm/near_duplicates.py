@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsledger.llm.components import connected_components
+from obsledger.llm.scratch import Scratch
 from obsledger.llm.text import RollingHash, mixed, row_identity, text_blocks, text_bytes, word_bounds
 
 #: Bands of ROWS values each. Sets that share 80 % of their shingles meet in one but for 7 cases in a million.
@@ -176,36 +177,37 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
             links += [(a, node[h]) for h in {root[h]: h for h in hits if root[h] != own}.values()]
         return pd.DataFrame(links, columns=["a", "b"])
 
-    signed = docs.select("doc_id", "text", *row_identity()).mapInArrow(
-        signatures, "doc_id long, _id string, _hash long, n_shingles long, node binary, bands array<long>").checkpoint()
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
+    signed = scratch.write(docs.select("doc_id", "text", *row_identity()).mapInArrow(
+        signatures, "doc_id long, _id string, _hash long, n_shingles long, node binary, bands array<long>"))
     nodes = signed.filter("n_shingles > 0").groupBy("node").agg(F.min(F.struct("_id", "_hash", "bands")).alias("row"))
     banded = nodes.select("node", F.explode("row.bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("size"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum")) \
         .filter("size > 1").groupBy("size", "sum").agg(F.min("band").alias("band"))  # bands with the same members count once
-    members = banded.join(shared.select("band", "size"), "band").checkpoint()
+    members = scratch.write(banded.join(shared.select("band", "size"), "band"))
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
     centres = members.join(company, "node").groupBy("band").agg(F.max(F.struct("company", "node")).alias("centre"))
     met = members.join(centres, "band").filter("node <> centre.node")
     nearest = met.groupBy("node").agg(F.max("centre")["node"].alias("b")).withColumnRenamed("node", "a")
     rows = members.select("node").distinct().join(nodes, "node").select("node", "row._id", "row._hash")
-    shingles = docs.select("text", *row_identity()).join(rows, ["_id", "_hash"]).select("node", "text") \
-        .mapInArrow(sets, "node binary, shingles binary").checkpoint()
+    shingles = scratch.write(docs.select("text", *row_identity()).join(rows, ["_id", "_hash"]).select("node", "text")
+                             .mapInArrow(sets, "node binary, shingles binary"))
 
     def links(pairs: DataFrame) -> DataFrame:
-        return pairs.join(shingles.toDF("a", "a_set"), "a").join(shingles.toDF("b", "b_set"), "b") \
-            .mapInArrow(confirmed, "a binary, b binary").checkpoint()
+        return scratch.write(pairs.join(shingles.toDF("a", "a_set"), "a").join(shingles.toDF("b", "b_set"), "b")
+                             .mapInArrow(confirmed, "a binary, b binary"))
 
     close = links(nearest)
     hubs = [close.toDF(node, f"{node}_hub") for node in "ab"]
     further = met.selectExpr("node AS a", "centre.node AS b").distinct().join(nearest, ["a", "b"], "left_anti") \
         .join(hubs[0], "a", "left").join(hubs[1], "b", "left").filter("coalesce(a_hub, a) <> coalesce(b_hub, b)").select("a", "b")
     first = close.union(links(further))
-    roots = connected_components(first)
+    roots = connected_components(first, scratch)
 
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = placed.filter("size > 2").join(centres, "band").groupBy("band").agg(
+    split = scratch.write(placed.filter("size > 2").join(centres, "band").groupBy("band").agg(
         F.count_distinct("root").alias("roots"), F.max(F.when(F.col("node") == F.col("centre.node"), F.col("root"))).alias("main"),
-        F.max("size").alias("members")).filter("roots > 1").checkpoint()
+        F.max("size").alias("members")).filter("roots > 1"))
     columns = ["band", "node", "root", "shingles"]
     held = placed.join(split.filter(F.col("members") <= CROWD), "band").join(shingles, "node")
     apart = held.filter("root <> main")
@@ -215,7 +217,8 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     if not crowded.isEmpty():
         crowd = placed.join(crowded, "band").groupBy("node", "root").agg(F.max(F.expr("root <> main")).alias("apart"))
         rest = rest.union(links(pairs_by_rare_shingles(crowd.join(shingles, "node"), percent)))
-    roots = connected_components(first.union(rest))
+    roots = connected_components(first.union(rest), scratch)
+    scratch.delete(members, shingles, split)
 
     member = signed.join(roots, "node", "left").withColumn(
         "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")))

@@ -33,6 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsledger.llm.scratch import Scratch
 from obsledger.llm.suffix_array import common_prefixes, suffix_array
 from obsledger.llm.text import RollingHash, row_identity, text_blocks, text_bytes, word_bounds
 
@@ -191,11 +192,13 @@ def repeated_spans(texts: DataFrame, unit: Unit, length: int, crowd: int, words:
             run, anchor, around, first, windows = find_anchors(data[places], np.append(0, ends), length, size)
             yield located(block, text[run], anchor, around, begin[run] + first, windows)
 
+    scratch = Scratch(texts.sparkSession, "repeated-passages")
+
     def recurring(found: DataFrame) -> DataFrame:
         # Counted by another key, so that the counts are shuffled for the join: only then does Spark split frequent anchors.
         times = found.groupBy(F.bitwise_not("anchor").alias("key")).agg(F.count("*").alias("times")).filter("times > 1") \
             .select(F.bitwise_not("key").alias("anchor"), "times")
-        return found.join(times, "anchor").checkpoint()
+        return scratch.write(found.join(times, "anchor"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
@@ -223,8 +226,8 @@ def repeated_spans(texts: DataFrame, unit: Unit, length: int, crowd: int, words:
 
     found = left = recurring(texts.mapInArrow(anchors, ANCHORS))
     for shorter in unit.longer_anchors:
-        crowded = left.filter(F.col("times") > crowd).groupBy("anchor", "around").agg(F.count("*")) \
-            .groupBy("anchor").agg(F.count("*").alias("kinds")).filter(F.col("kinds") > crowd).select("anchor").checkpoint()
+        crowded = scratch.write(left.filter(F.col("times") > crowd).groupBy("anchor", "around").agg(F.count("*"))
+                                .groupBy("anchor").agg(F.count("*").alias("kinds")).filter(F.col("kinds") > crowd).select("anchor"))
         if crowded.isEmpty():
             break
         runs_of = left.join(crowded, "anchor").groupBy("_id", "_hash").agg(F.collect_set(F.struct("first", "windows")).alias("runs"))
@@ -237,10 +240,11 @@ def repeated_spans(texts: DataFrame, unit: Unit, length: int, crowd: int, words:
     sorted_places = kinds.join(alone, "anchor")
     wanted = sorted_places.groupBy("place._id", "place._hash").agg(F.collect_list(F.struct(
         "anchor", "around", "place.first", "place.windows", "weight", "alone")).alias("wanted"))
-    parts = texts.join(wanted, ["_id", "_hash"]).mapInArrow(surroundings, STRETCHES).checkpoint()
+    parts = scratch.write(texts.join(wanted, ["_id", "_hash"]).mapInArrow(surroundings, STRETCHES))
     size = parts.agg(F.sum(F.length("bytes"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("shard_key"), F.lit(size // SHARD_BYTES + 1))
-    outcome = parts.groupBy(shard.alias("shard")).applyInArrow(sort_shard, "anchor long, around long, a int, b int")
+    outcome = scratch.write(parts.groupBy(shard.alias("shard")).applyInArrow(sort_shard, "anchor long, around long, a int, b int"))
+    scratch.delete(parts)
     return found.join(outcome, ["anchor", "around"]).select(
         "_id", "_hash", (F.col("first") + F.col("a")).alias("a"), (F.col("first") + F.col("b") + length).alias("b"))
 
