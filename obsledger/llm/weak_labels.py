@@ -30,6 +30,8 @@ LEAST_TRIGRAMS = 300
 
 #: Documents that the scorer is fitted on, at most about this many: a random sample of all.
 TRAINING_DOCS = 6000
+#: Documents that a step of the fit works on at once.
+SCORER_BLOCK = 512
 
 
 def _shares(data: np.ndarray, starts: np.ndarray, chars: str) -> np.ndarray:
@@ -110,22 +112,34 @@ def trigrams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hashed[np.repeat(starts[:-1] - offsets[:-1], counts) + np.arange(offsets[-1])], offsets
 
 
-def fit_scorer(rows: np.ndarray, target: np.ndarray, rounds: int = 150, ridge: float = 1e-4) -> tuple[np.ndarray, float]:
+def fit_scorer(features: np.ndarray, shares: np.ndarray, starts: np.ndarray, target: np.ndarray, rounds: int = 150,
+               ridge: float = 1e-4) -> tuple[np.ndarray, float]:
     """Logistic regression of ``target`` (between 0 and 1) on trigram shares, by accelerated gradient steps.
 
-    ``rows`` is scaled in place and never copied, as it is the largest thing that the fit holds.
+    ``features`` and ``shares`` hold the features that occur in each document, all documents in
+    a row, and ``starts`` where each begins (one more at the end).
     """
-    kind = rows.dtype.type
-    scale = 1 / (np.sqrt(rows.mean(axis=0)) + kind(0.01))
-    rows *= scale
-    step = float(4 / (np.einsum("ij,ij->i", rows, rows).max() + 1))
-    weights = ahead = np.zeros(rows.shape[1], kind)
+    count, blocks, mean = len(target), [], np.zeros(FEATURES)
+    for a in range(0, count, SCORER_BLOCK):
+        own = starts[a:a + SCORER_BLOCK + 1]
+        found, value = features[own[0]:own[-1]], shares[own[0]:own[-1]]
+        mean += np.bincount(found, weights=value, minlength=FEATURES) / count
+        blocks.append((np.repeat(np.arange(len(own) - 1, dtype=np.int32), np.diff(own)), found, value, target[a:a + SCORER_BLOCK]))
+    scale = 1 / (np.sqrt(mean) + 0.01)
+    step = 4 / (max(np.bincount(owner, weights=np.square(value * scale[found]), minlength=1).max()
+                    for owner, found, value, _ in blocks) + 1)
+    weights = ahead = np.zeros(FEATURES)
     bias = float(np.log((target.mean() + 1e-3) / (1 - target.mean() + 1e-3)))
     for n in range(rounds):
-        error = (1 / (1 + np.exp(-np.clip(rows @ ahead + bias, -50, 50))) - target).astype(kind)
-        new = ahead - step * ((error @ rows) / len(rows) * 40 + ridge * ahead)
+        scaled, slope, drift = ahead * scale, np.zeros(FEATURES), 0.0
+        for owner, found, value, wanted in blocks:
+            linear = np.bincount(owner, weights=value * scaled[found], minlength=len(wanted)) + bias
+            error = 1 / (1 + np.exp(-np.clip(linear, -50, 50))) - wanted
+            slope += np.bincount(found, weights=value * error[owner], minlength=FEATURES)
+            drift += error.sum()
+        new = ahead - step * (slope * scale / count * 40 + ridge * ahead)
         ahead, weights = new + n / (n + 3) * (new - weights), new
-        bias -= float(error.mean(dtype=np.float64))
+        bias -= drift / count
     return weights * scale, bias
 
 
@@ -175,10 +189,11 @@ def fit(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> tuple[np.ndarray
     drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit("sample")), F.lit(part)) == 0
     sample = docs.filter(drawn).select("text").limit(2 * training_docs) \
         .mapInArrow(examples, "features binary, shares binary, good double").toArrow()
-    rows = np.zeros((sample.num_rows, FEATURES), np.float32)
-    for n, (found, shares) in enumerate(zip(sample["features"].to_pylist(), sample["shares"].to_pylist())):
-        rows[n, np.frombuffer(found, "<u2")] = np.frombuffer(shares, "<f4")
-    return fit_scorer(rows, sample["good"].to_numpy()) if len(rows) else (np.zeros(FEATURES), 0.0)
+    if not sample.num_rows:
+        return np.zeros(FEATURES), 0.0
+    found = sample["features"].to_pylist()
+    return fit_scorer(np.frombuffer(b"".join(found), "<u2"), np.frombuffer(b"".join(sample["shares"].to_pylist()), "<f4"),
+                      np.cumsum([0, *(len(f) // 2 for f in found)]), sample["good"].to_numpy())
 
 
 def score(docs: DataFrame, weights: np.ndarray, bias: float, threshold: float = 0.1) -> DataFrame:
