@@ -26,18 +26,38 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
     lms = np.flatnonzero(small[1:] & ~small[:-1]) + 1
     ends = np.cumsum(np.bincount(s))
 
-    order = _induce(s, small, lms, ends)
-    is_lms = np.zeros(n, bool)
-    is_lms[lms] = True
-    order = order[is_lms[order]]
-    stops = np.full(n, n)
-    stops[lms[:-1]] = lms[1:] + 1
-    hashes, stop = RollingHash(s)(order, stops[order]), stops[order] - order
-    names = np.zeros(n, np.int32)
-    names[order] = np.cumsum(np.append(False, (hashes[1:] != hashes[:-1]) | (stop[1:] != stop[:-1])))
+    names = _ranks(s, lms)
+    order = names.argsort(kind="stable")
     if names[order[-1]] + 1 < len(lms):
-        order = lms[suffix_array(names[lms])]
-    return _induce(s, small, order, ends)
+        order = suffix_array(names)
+    return _induce(s, small, lms[order], ends)
+
+
+def _ranks(s: np.ndarray, lms: np.ndarray) -> np.ndarray:
+    """Ranks of the substrings from each LMS suffix to the next, from 0 and without gaps; equal ones share a rank.
+
+    As many values as fit are compared at once, and the next ones only where these are equal. Where
+    one substring begins another, the longer is smaller, as it goes on with a smaller value.
+    """
+    bits = int(s.max() + 1).bit_length()
+    beyond, together = (1 << bits) - 1, 63 // bits
+    sizes = np.append(np.diff(lms) + 1, 1)
+    ranks, tied, at = np.zeros(len(lms), np.int64), np.arange(len(lms)), 0
+    while len(tied):
+        key, begin, size = np.zeros(len(tied), np.int64), lms[tied], sizes[tied]
+        for place in range(at, at + together):
+            key = key << bits | np.where(place < size, s[np.minimum(begin + place, len(s) - 1)], beyond)
+        order = np.lexsort((key, ranks[tied])) if at else key.argsort(kind="stable")
+        tied, key = tied[order], key[order]
+        rank = ranks[tied]
+        other = np.append(True, rank[1:] != rank[:-1])
+        new = other | np.append(True, key[1:] != key[:-1])
+        group, first = np.cumsum(new) - 1, np.flatnonzero(new)
+        ranks[tied] = rank + (first - np.maximum.accumulate(np.where(other[first], first, 0)))[group]
+        at += together
+        tied = tied[(np.diff(first, append=len(tied)) > 1)[group] & (sizes[tied] > at)]
+    present = np.bincount(ranks) > 0
+    return (np.cumsum(present) - 1)[ranks]
 
 
 def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -49,8 +69,8 @@ def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
         narrow = narrow.astype(np.uint16)  # numpy sorts these by radix
     order = narrow.argsort(kind="stable")
     narrow = narrow[order]
-    first = np.concatenate([[0], np.flatnonzero(narrow[1:] != narrow[:-1]) + 1])
-    count = np.diff(first, append=len(values))
+    edges = np.concatenate([[0], (narrow[1:] != narrow[:-1]).nonzero()[0] + 1, [len(values)]])
+    first, count = edges[:-1], edges[1:] - edges[:-1]
     return order, values[order[first]], count, np.arange(len(values)) - first.repeat(count)
 
 
