@@ -117,6 +117,22 @@ def test_every_participant_is_the_assistant_once(spark):
     assert rotate_perspectives(turns.limit(0)).count() == 0
 
 
+def test_parts_of_a_long_dialogue_join_to_the_whole(spark):
+    turns = [(1, 0, "system", "Främe")] + [(1, n, ("ann", "bob")[n % 2], f"Turn {n}") for n in range(1, 30)]
+    turns += [(1, 30, "system", "Later"), (1, None, "cy", "No number"), (2, 25, "system", "Late start"), (2, 26, "di", "Hi")]  # made-up turns
+    turns = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").selectExpr("*", "7 AS part", "'x' AS frame")
+    whole = rotate_perspectives(turns.filter("turn is not null")).collect()
+    parts = rotate_perspectives(turns, part_turns=8).orderBy("part").collect()
+    for row in whole:
+        own = [p for p in parts if (p.conv_id, p.participant) == (row.conv_id, row.participant) and p.part < 2 ** 62]
+        assert "".join(p.text[p.repeated:] for p in own) == row.text
+        said = [p.text[s.start:s.start + s.length] for p in own for s in p.loss_spans]
+        assert said == [row.text[s.start:s.start + s.length] for s in row.loss_spans]
+    assert all(p.text.startswith("<|system|>\nFräme<|end|>") for p in parts if p.conv_id == 1)
+    assert [p.repeated for p in parts if p.conv_id == 2] == [0]
+    assert {p.participant for p in parts if p.part == 2 ** 62} == {"ann", "bob", "cy"}
+
+
 def test_articles_are_found_in_misleadingly_named_elements(spark):
     layouts = {
         '<body class="no-sidebar"><p>Whole page.</p></body>': "Whole page.",
