@@ -195,10 +195,13 @@ def repeated_spans(texts: DataFrame, unit: Unit, length: int, crowd: int, words:
     scratch = Scratch(texts.sparkSession, "repeated-passages")
 
     def recurring(found: DataFrame) -> DataFrame:
+        found = scratch.write(found)  # read twice, and finding anchors costs more than keeping them for a while
         # Counted by another key, so that the counts are shuffled for the join: only then does Spark split frequent anchors.
         times = found.groupBy(F.bitwise_not("anchor").alias("key")).agg(F.count("*").alias("times")).filter("times > 1") \
             .select(F.bitwise_not("key").alias("anchor"), "times")
-        return scratch.write(found.join(times, "anchor"))
+        kept = scratch.write(found.join(times, "anchor"))
+        scratch.delete(found)
+        return kept
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
