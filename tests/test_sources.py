@@ -66,3 +66,22 @@ def test_only_named_files_are_opened(spark, scratch_dir):
 def test_no_uploads(spark, scratch_dir):
     found, missing = raw_files.extract_measurements(spark.createDataFrame([], UPLOADS), f"{scratch_dir}/out")
     assert found.count() == missing.count() == 0
+
+
+def test_small_containers_share_tasks(spark, scratch_dir, monkeypatch):
+    """Many small containers, compressed ones and large ones are read alike, the small ones by few tasks."""
+    monkeypatch.setattr(raw_files, "LARGE", 5000)
+    rows = []
+    for n in range(24):
+        container(spark, f"{scratch_dir}/in/{n}.seq", {f"{n} " * 60: f"2026-03-02T10:00:00,a,b,{n}".encode()})
+        rows.append((str(n), f"{scratch_dir}/in/{n}.seq", f"{n} " * 60, None))
+    packed = spark.sparkContext.parallelize([("k", bytearray(b"2026-03-02T10:00:00,a,b,24"))], 1)
+    packed.saveAsSequenceFile(f"{scratch_dir}/packed", "org.apache.hadoop.io.compress.DefaultCodec")
+    large = (b" " * 99 + b"\n") * (raw_files.LARGE // 100) + b"2026-03-02T10:00:00,a,b,25"
+    container(spark, f"{scratch_dir}/large/a.seq", {"k": large, "l": b""})
+    name = next(n for n in os.listdir(f"{scratch_dir}/packed") if n.startswith("part-"))
+    rows += [("24", f"{scratch_dir}/packed/{name}", "k", None), ("25", f"{scratch_dir}/large/a.seq", "k", None)]
+    uploads = spark.createDataFrame(rows, UPLOADS)
+    assert raw_files.open_named(spark, raw_files.locate(uploads).filter("upload_id < 24"))[0].rdd.getNumPartitions() < 24
+    found, missing = raw_files.extract_measurements(uploads, f"{scratch_dir}/out")
+    assert {r.upload_id: r.rtt_ms for r in found.collect()} == {str(n): n for n in range(26)} and missing.isEmpty()
