@@ -5,13 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsledger.operators import intervals as iv
 from obsledger.operators import staleness as st
 from obsledger.operators.store import current, lineage_uploads
 
-#: Log positions per bucket when commits are joined with the ranges of positions in which rows were valid.
-COMMIT_BUCKET = 1 << 12
-
 
 def broken_rules(observations: DataFrame, actions: DataFrame, analyzers: DataFrame) -> DataFrame:
     """One row per observation and rule of the store that it breaks: obs_id, analyzer_id, rule.
@@ -57,7 +53,7 @@ def broken_rules(observations: DataFrame, actions: DataFrame, analyzers: DataFra
 def committed_states(observations: DataFrame, actions: DataFrame) -> DataFrame:
     """Every observation valid as of every run of its analyzer: action_id, obs_id, analyzer_id, since_action_id.
 
-    Histories become ranges of log positions in which an observation was valid, which are joined with the runs in them.
+    Histories become ranges of log positions in which an observation was valid, each listing its analyzer's runs in it.
     Of several entries with one id, the first listed counts.
     """
     # In order of ids, and the first listed of equal ones last.
@@ -65,11 +61,10 @@ def committed_states(observations: DataFrame, actions: DataFrame) -> DataFrame:
     ranges = observations.selectExpr("obs_id", "analyzer_id", f"{ordered} AS _h").selectExpr(
         "obs_id", "analyzer_id", "posexplode(_h) AS (_k, _e)", "_h") \
         .selectExpr("obs_id", "analyzer_id", "_e.id AS since_action_id", "_e.valid AS _valid", "get(_h, _k + 1).id - 1 AS _until")
-    runs = actions.filter("action = 'analyze' AND analyzer_id IS NOT NULL").selectExpr("analyzer_id", "action_id", "action_id AS _at")
-    newest = runs.agg(F.coalesce(F.max("action_id"), F.lit(-1)).alias("m")).scalar()
-    ranges = ranges.filter("_valid").withColumn("_until", F.coalesce("_until", newest))
-    return iv.overlap_pairs(runs, ranges, ["analyzer_id"], ("action_id", "_at"), ("since_action_id", "_until"), bucket=COMMIT_BUCKET) \
-        .select("action_id", "obs_id", "analyzer_id", "since_action_id")
+    # One number per run. So a range costs the same however many log positions it spans.
+    runs = actions.filter("action = 'analyze' AND analyzer_id IS NOT NULL").groupBy("analyzer_id").agg(F.collect_list("action_id").alias("_runs"))
+    return ranges.filter("_valid").join(runs, "analyzer_id").selectExpr(
+        "explode(filter(_runs, r -> r >= since_action_id AND (_until IS NULL OR r <= _until))) AS action_id", "obs_id", "analyzer_id", "since_action_id")
 
 
 def changed_histories(observations: DataFrame, actions: DataFrame) -> DataFrame:

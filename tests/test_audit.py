@@ -69,6 +69,17 @@ def test_replay_reports_changed_histories(store):
         "twice the same", "began invalid", "wrong order", "no run"}
 
 
+def test_a_long_log_makes_no_more_rows_to_join(spark):
+    """An observation that stayed valid over billions of log positions gives one row per run, and nothing else."""
+    far = 10 ** 13
+    log = [action(5, "analyze", SPAN, analyzer="an"), action(far, "analyze", SPAN, analyzer="an"), action(far + 1, "analyze", SPAN, analyzer="an")]
+    seen = spark.createDataFrame([observation("kept"), observation("gone", [(far + 1, False), (5, True)]), observation("none", by="other")],
+                                 SCHEMAS["observations"])
+    states = audit.committed_states(seen, spark.createDataFrame(log, SCHEMAS["actions"])).collect()
+    assert {(r.action_id, r.obs_id, r.since_action_id) for r in states} == {
+        (5, "kept", 5), (far, "kept", 5), (far + 1, "kept", 5), (5, "gone", 5), (far, "gone", 5)} and len(states) == 5
+
+
 def test_observations_in_a_cycle_share_their_files(spark, store):
     observations, actions = store([
         observation("a", upl=[1], obs=["b"]), observation("b", upl=None, obs=["c"]), observation("c", upl=[6], obs=["a"]),
