@@ -67,6 +67,26 @@ def test_range_must_lie_in_one_span(spark):
     assert reasons(spark, [raw], spans=split) == {raw: val.TIMESPAN}
 
 
+def test_staged_rows_are_judged_where_they_are(spark):
+    """Rows can be far more than all else, so validation must not shuffle them."""
+    staged, runs, an, acts = setup(spark, [])
+    rows = spark.range(100).selectExpr("1L AS run_id", "CAST(id AS STRING) AS raw")
+    plan = val.validate_docs(rows, runs, an, acts)._jdf.queryExecution().executedPlan().toString()
+    above_rows = plan[:plan.index("Range (0, 100")].splitlines()
+    assert not [line for line in above_rows if "Exchange" in line and "raw" in line]
+
+
+def test_overlapping_spans_of_one_day(spark):
+    """A range must lie in one span as a whole, also if that began on an earlier day or inside another span."""
+    day = dt.datetime(2016, 6, 12)
+    spans = ((day - dt.timedelta(days=2), day.replace(hour=5)), (day.replace(hour=4), day.replace(hour=9)),
+             (day.replace(hour=6), day.replace(hour=7)), (day.replace(hour=8), day + dt.timedelta(days=1)))
+    cases = {(3, 5): None, (3, 6): val.TIMESPAN, (4, 9): None, (6, 7): None, (7, 10): val.TIMESPAN, (9, 23): None}
+    raws = {doc(time={"from": f"2016-06-12T{a:02}:00:00", "to": f"2016-06-12T{b:02}:00:00"}): reason
+            for (a, b), reason in cases.items()}
+    assert reasons(spark, list(raws), spans=spans) == raws
+
+
 def test_report_counts_copies_and_rejects_on_any_error(spark):
     staged, runs, an, acts = setup(spark, [doc(), doc(), doc(path="x")])
     rep = val.validation_report(val.validate_docs(staged, runs, an, acts), runs).first()
