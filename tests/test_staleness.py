@@ -167,3 +167,27 @@ def test_upload_state_follows_newest_mark(spark):
     acts = _direct_log(spark, [0, 2, 4, 6, 16, 21])
     got = sorted((r.upload_id, r.admit_action_id, r.last_action_id, r.valid) for r in st.upload_state(acts).collect())
     assert got == [("A", 0, 6, True), ("B", 2, 2, True), ("C", 16, 21, False)]
+
+
+def test_bursts_judged_whole_or_input_by_input(spark):
+    """Old and partly repeated runs over random inputs: judging whole bursts gives what judging each input does."""
+    rng = random.Random(5)
+    day = dt.datetime(2026, 3, 1)
+
+    def spans(longest):
+        start = day + dt.timedelta(hours=rng.randrange(400))
+        return [{"start": start, "stop": start + dt.timedelta(hours=rng.randrange(longest))}]
+
+    readers = {"a": ["f"], "b": ["f", "g"], "c": ["g"], "d": ["h"]}
+    analyzers = spark.createDataFrame([(a, f, [], ["t"], False, "u", "v") for a, f in readers.items()], SCHEMAS["analyzers"])
+    log = [(n, "upload", spans(5), [f"u{n}"], [rng.choice("fgh")], None, None, None, None, None) for n in range(90)]
+    log += [(n, "analyze", spans(60), None, None, ["t"], rng.choice("abc"), n - 1, "u", "v") for n in range(90, 120)]
+    log += [(n, "upload", spans(5), [f"u{n}"], [rng.choice("fgh")], None, None, None, None, None) for n in range(120, 126)]
+    actions = spark.createDataFrame(log, SCHEMAS["actions"]).cache()
+    found = {tuple(r) for r in st.stale_bursts(actions, analyzers).collect()}
+    each = st.stale_bursts(actions, analyzers, inputs=st.input_actions(actions, analyzers))
+    bursts = st.input_bursts(actions, analyzers)
+    assert found == {tuple(r) for r in each.collect()}
+    assert 0 < len(found) < bursts.count()
+    assert {r.analyzer_id for r in bursts.filter("newest >= 120").select("analyzer_id", "start", "stop").join(
+        each, ["analyzer_id", "start", "stop"], "left_anti").collect()} == set()
