@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -49,6 +50,20 @@ def test_template_lines_in_articles_go_and_text_beside_teasers_stays(spark):
     assert got == expected
 
 
+def test_comparing_pages_keeps_no_copy_of_their_texts(spark):
+    rng = random.Random(6)
+    rows = [(n, f"http://h.test/{n}", f"<div>Menu</div><p>{prose(rng, 3000)}</p>") for n in range(60)]
+    rows += rows[5:8:2]
+
+    def written():
+        return sum(f.stat().st_size for f in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*") if f.is_file())
+
+    before = written()
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in got) == sorted((n, html[len("<div>Menu</div><p>"):-len("</p>")]) for n, _, html in rows)
+    assert written() - before < sum(len(html) for _, _, html in rows) / 4
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     rng = random.Random(2)
     for _ in range(200):
