@@ -9,7 +9,9 @@ import numpy as np
 
 from corpus import odd_documents, prose, table, with_clashes
 from obsledger.llm import near_duplicates
+from obsledger.llm.components import connected_components
 from obsledger.llm.near_duplicates import link_near_duplicates, min_max_bands, one_of_each, pairs_by_rare_shingles
+from obsledger.llm.scratch import Scratch
 
 
 def shingles(text, n):
@@ -103,3 +105,17 @@ def test_odd_documents(spark):
         (0, True), (3, True), (4, False), (6, False)]
     assert kept.filter("doc_id = 2").count() == 0
     assert link_near_duplicates(docs.limit(0)).count() == one_of_each(docs.limit(0)).count() == 0
+
+
+def test_components_end_as_soon_as_all_are_stars(spark):
+    def found(links):
+        scratch = Scratch(spark, "components")
+        rows = connected_components(spark.createDataFrame(links, "a long, b long"), scratch)
+        return {r.node: r.root for r in rows.collect()}, len(scratch._written)
+
+    chain, ring = [(n, n + 1) for n in range(20, 60)], [(n, 100 + (n - 99) % 9) for n in range(100, 109)]
+    roots, _ = found([*chain, *ring, (7, 7)])
+    assert roots == {n: 20 for n in range(20, 61)} | {n: 100 for n in range(100, 109)}
+    star = [(1, 5), (6, 1), (1, 9), (3, 2)]
+    assert found(star) == ({1: 1, 5: 1, 6: 1, 9: 1, 2: 2, 3: 2}, 1)
+    assert found([]) == ({}, 1)
