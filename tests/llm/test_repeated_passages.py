@@ -11,6 +11,7 @@ import pytest
 from corpus import odd_documents, prose, table, with_clashes
 from obsledger.llm import repeated_passages
 from obsledger.llm.repeated_passages import cut_repeated_passages, without_repeated_passages
+from obsledger.llm.scratch import Scratch
 from obsledger.llm.suffix_array import common_prefixes, suffix_array
 
 
@@ -50,6 +51,19 @@ def test_cuts_equal_those_of_a_count_of_all_windows(spark, monkeypatch, shard_by
     assert [got[n] for n in range(len(texts))] == expected_cuts(texts, 400)
 
 
+def test_crowded_anchors_are_found_again_without_shuffling_texts(spark, monkeypatch):
+    plans, write = [], Scratch.write
+
+    def noted(self, rows):
+        if {"first", "windows"} <= {*rows.columns} and "times" not in rows.columns:
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(self, rows)
+
+    monkeypatch.setattr(Scratch, "write", noted)
+    cut_repeated_passages(table(spark, passages(2)), crowd=2)
+    assert len(plans) > 1 and not any("Join" in p for p in plans)
+
+
 def test_documents_keep_their_columns_and_the_rest_of_their_text(spark):
     texts = passages(7)
     docs = with_clashes(table(spark, texts))
